@@ -202,3 +202,37 @@ def validate_documents(spark: SparkSession, folder: str) -> DataFrame:
     raw = ShopTables(spark, folder).raw_documents
     return sort_documents(raw, new_run_dir(spark, "validate_documents"))
 
+
+
+STAGE_REVIEWS_SQL = "SELECT * FROM reviews"
+
+STAGED_ACTIVITY_SQL = """
+SELECT user_id, action, ts, metadata.device AS metadata_device, metadata.city AS metadata_city,
+       metadata.product_id AS metadata_product_id, metadata.quantity AS metadata_quantity,
+       metadata.order_id AS metadata_order_id, metadata.amount AS metadata_amount,
+       metadata.payment_method AS metadata_payment_method,
+       metadata.app_version AS metadata_app_version
+FROM activity_logs
+"""
+
+RELOADED_PRICE_HISTORY_SQL = "SELECT product_id, price, changed_at FROM price_history"
+
+SNAPSHOT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
+    for name in RELATIONAL_TABLES)
+
+FORMAT_ROUND_TRIP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{fmt}' AS format, count(*) AS row_count, true AS equal FROM reviews"
+    for fmt in ("parquet", "json", "csv"))
+
+LOGS_BY_DAY_SQL = "SELECT *, CAST(timezone('UTC', ts) AS DATE) AS log_date FROM activity_logs"
+
+QUARANTINED_LINES_SQL = """
+SELECT l.line_id,
+       (l.product_id IS NULL
+        OR NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id)
+        OR (l.product_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id))
+        OR l.quantity <= 0 OR l.unit_price <= 0) AS quarantined
+FROM order_lines l
+"""

@@ -89,15 +89,43 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def new_version_path(root: str) -> str:
-    return f"{root.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_version_path(root: str, version: int | None = None) -> str:
+    """A fresh folder for a version; ids sort as numbers (time by default)."""
+    number = time.time_ns() if version is None else version
+    return f"{root.rstrip('/')}/v-{number:020d}-{uuid.uuid4().hex[:8]}"
+
+
+def version_number(path: str) -> int:
+    return int(path.rstrip("/").rsplit("/", 1)[-1][2:22])
+
+
+def committed_version(spark: SparkSession, root: str, version: int) -> str | None:
+    """The committed folder of numbered ``version``, if one was committed."""
+    for path in committed_versions(spark, root):
+        if version_number(path) == version:
+            return path
+    return None
+
+
+def latest_before(spark: SparkSession, root: str, version: int) -> str | None:
+    """The newest committed version numbered below ``version``."""
+    older = [p for p in committed_versions(spark, root) if version_number(p) < version]
+    return older[-1] if older else None
 
 
 def publish_version(df: DataFrame, root: str, fmt: str = "parquet",
                     partition_by: Sequence[str] = (),
-                    options: Mapping[str, str] | None = None) -> str:
-    """Write ``df`` as a new version under ``root``; it becomes current on commit."""
-    path = new_version_path(root)
+                    options: Mapping[str, str] | None = None, version: int | None = None) -> str:
+    """Write ``df`` as a new version under ``root``; it becomes current on commit.
+
+    With a ``version`` number that is already committed, nothing is written and the
+    committed folder is returned, so replaying a numbered step is harmless.
+    """
+    if version is not None:
+        done = committed_version(df.sparkSession, root, version)
+        if done:
+            return done
+    path = new_version_path(root, version)
     writer = df.write.mode("errorifexists").format(fmt).options(
         **{**FORMAT_OPTIONS[fmt], **(options or {})})
     if partition_by:
