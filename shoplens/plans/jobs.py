@@ -124,9 +124,14 @@ def write_clustered_tables(spark: SparkSession, folder: str, buckets: int = 8) -
     (order id, product id); returns the logs read back from their day layout."""
     t = ShopTables(spark, folder)
     root = new_run_dir(spark, "write_clustered_tables")
+    # Range-partitioning on (day, time) before the partitioned write gives each task a
+    # run of consecutive days, so a day is written by one or a few tasks (one or a few
+    # files per day) and a busy day is still split across tasks.
     logs = t.activity_logs.withColumn("log_date", utc_date(F.col("ts")))
-    write_clustered(logs, f"{root}/activity_logs", partition_by=["log_date"])
-    write_clustered(t.orders, f"{root}/shop_orders", partition_by=["status"])
+    write_clustered(logs.repartitionByRange("log_date", "ts"), f"{root}/activity_logs",
+                    partition_by=["log_date"])
+    write_clustered(t.orders.repartitionByRange("status", "order_id"), f"{root}/shop_orders",
+                    partition_by=["status"])
     suffix = root.rsplit("/", 1)[-1].replace("-", "_")
     write_clustered(t.order_lines, f"{root}/order_lines", bucket_by=["order_id"], buckets=buckets,
                     sort_by=["order_id", "product_id"], table=f"order_lines_by_order_{suffix}")
