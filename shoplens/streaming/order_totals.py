@@ -1,69 +1,157 @@
 """Order totals kept current while order-line changes arrive as a stream.
 
 The change files are read with ``readStream`` and each micro-batch is applied with
-``foreachBatch``:
-
-* the line state (lines plus, per line, the last applied seq and a delete
-  tombstone) is merged with the batch, so a late or repeated change, whose seq is
-  not above the line's last applied seq, does nothing;
-* the totals of the orders the batch touches (the old and the new order of each
-  moved line) are recomputed from the live lines; other orders keep theirs.
-
-Both tables are written as versions numbered by the batch (epoch) id, each computed
-from the versions before it. If a run dies after writing a version but before the
-stream's checkpoint records the batch, the restarted stream replays that batch,
-finds the version already committed and moves on: no change is lost or applied
-twice. Progress lives in the checkpoint folder, so a restart resumes where it
-stopped.
+``foreachBatch``. The work per batch is proportional to the batch, not the tables:
+
+* Line state is a base version plus one delta per batch holding only the lines that
+  batch changed (values, the applied seq, and a tombstone for deletes). The current
+  state of the batch's lines is looked up by a semi-join on their ids and resolved by
+  the highest applied seq, so a late or repeated change, whose seq is not above the
+  line's last applied seq, does nothing.
+* Totals change by difference: a touched order's new total is its old total, minus
+  the old amounts of its lines that changed, plus the new amounts of the lines now in
+  it. A moved line therefore updates both orders. Decimal arithmetic keeps this exact;
+  a line without quantity or price counts 0, as it does in a sum over the lines.
+* Every ``compact_every`` batches the deltas are folded into a new base (one pass over
+  the tables), which bounds how many deltas a lookup reads.
+
+Deltas and bases are versions numbered by batch (epoch id + 1). A batch whose
+versions are already committed is skipped, so when a restarted stream replays the
+batch it died in, nothing is applied twice; progress lives in the checkpoint folder,
+so nothing is lost either.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shoplens.functions.money import line_amount
 from shoplens.operators import changes
 from shoplens.operators.sales import order_totals
-from shoplens.schemas import SCHEMAS
-from shoplens.sources.files import committed_version, latest_before, publish_version
+from shoplens.schemas import AMOUNT, SCHEMAS
+from shoplens.sources.files import (committed_version, committed_versions, publish_version,
+                                    version_number)
+
+LINE_STATE = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("order_id", T.LongType()),
+    T.StructField("product_id", T.LongType()), T.StructField("quantity", T.IntegerType()),
+    T.StructField("unit_price", T.DecimalType(10, 2)), T.StructField("last_seq", T.LongType()),
+    T.StructField("deleted", T.BooleanType())])
+TOTALS = T.StructType([T.StructField("order_id", T.LongType()),
+                       T.StructField("total_amount", AMOUNT)])
+_LATEST = 1 << 62
 
 
 def _paths(root: str) -> dict[str, str]:
-    return {"state": f"{root}/line_state", "totals": f"{root}/order_totals",
+    return {"lines": f"{root}/lines", "line_deltas": f"{root}/line_deltas",
+            "totals": f"{root}/totals", "total_deltas": f"{root}/total_deltas",
             "checkpoint": f"{root}/_checkpoint"}
 
 
+def _layers(spark: SparkSession, base_root: str, delta_root: str, schema: T.StructType,
+            upto: int) -> DataFrame:
+    """The newest base at or below ``upto`` plus the deltas after it, with ``_v``."""
+    bases = [p for p in committed_versions(spark, base_root) if version_number(p) <= upto]
+    base = bases[-1]
+    first = version_number(base)
+    deltas = [p for p in committed_versions(spark, delta_root)
+              if first < version_number(p) <= upto]
+    frames = [spark.read.schema(schema).parquet(base).withColumn("_v", F.lit(first))]
+    frames += [spark.read.schema(schema).parquet(p).withColumn("_v", F.lit(version_number(p)))
+               for p in deltas]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def _newest(layers: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Per key, the row of the newest layer (a plain aggregate, no window)."""
+    last = F.max(F.struct(F.col("_v"), *[F.col(c) for c in columns])).alias("_r")
+    return layers.groupBy(key).agg(last).select(key, *[F.col(f"_r.{c}").alias(c) for c in columns])
+
+
+def lines_at(spark: SparkSession, root: str, upto: int = _LATEST) -> DataFrame:
+    layers = _layers(spark, _paths(root)["lines"], _paths(root)["line_deltas"], LINE_STATE, upto)
+    return _newest(layers, "line_id", [f.name for f in LINE_STATE.fields[1:]])
+
+
+def totals_at(spark: SparkSession, root: str, upto: int = _LATEST) -> DataFrame:
+    layers = _layers(spark, _paths(root)["totals"], _paths(root)["total_deltas"], TOTALS, upto)
+    return _newest(layers, "order_id", ["total_amount"])
+
+
 def initialise(orders: DataFrame, order_lines: DataFrame, root: str) -> None:
-    """Version 0 of the line state and of the totals, unless already written."""
+    """Base version 0 of the line state and of the totals, unless already written."""
     paths = _paths(root)
-    publish_version(changes.line_state(order_lines), paths["state"], version=0)
+    publish_version(changes.line_state(order_lines), paths["lines"], version=0)
     publish_version(order_totals(orders, order_lines), paths["totals"], version=0)
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, root: str) -> None:
+def _lookup(spark: SparkSession, upto: int, keys: DataFrame, key: str, base_root: str,
+            delta_root: str, schema: T.StructType) -> DataFrame:
+    """Current rows for ``keys`` only: the layers are semi-joined on the keys first."""
+    layers = _layers(spark, base_root, delta_root, schema, upto).join(keys, key, "left_semi")
+    return _newest(layers, key, [f.name for f in schema.fields if f.name != key])
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, root: str,
+                compact_every: int = 16) -> None:
     """Apply one micro-batch of changes as version ``epoch_id + 1`` (idempotent)."""
     paths = _paths(root)
     version = epoch_id + 1
-    state_done = committed_version(spark, paths["state"], version)
-    totals_done = committed_version(spark, paths["totals"], version)
-    if state_done and totals_done:
-        return
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    if committed_version(spark, paths["total_deltas"], version) is None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _apply(spark, batch, version, paths)
+        finally:
+            batch.unpersist()
+    if version % compact_every == 0:
+        publish_version(lines_at(spark, root, version), paths["lines"], version=version)
+        publish_version(totals_at(spark, root, version), paths["totals"], version=version)
+
+
+def _apply(spark: SparkSession, batch: DataFrame, version: int, paths: dict[str, str]) -> None:
+    latest = changes.latest_changes(batch)
+    current = _lookup(spark, version - 1, latest.select("line_id"), "line_id",
+                      paths["lines"], paths["line_deltas"], LINE_STATE)
+    before = current.select("line_id", F.col("order_id").alias("_old_order"),
+                            F.col("quantity").alias("_old_qty"),
+                            F.col("unit_price").alias("_old_price"),
+                            F.col("last_seq").alias("_old_seq"), F.col("deleted").alias("_old_del"),
+                            F.lit(True).alias("_known"))
+    applied = (latest.join(before, "line_id", "left")
+               .filter(F.col("_known").isNull() | F.col("_old_seq").isNull()
+                       | (F.col("seq") > F.col("_old_seq")))
+               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        previous_state = spark.read.parquet(latest_before(spark, paths["state"], version))
-        previous_totals = spark.read.parquet(latest_before(spark, paths["totals"], version))
-        merged = changes.merge_line_changes(previous_state, batch)
-        state_path = publish_version(merged["state"], paths["state"], version=version)
-        state = spark.read.parquet(state_path)
-        totals = changes.refresh_totals(previous_totals, state, merged["touched"])
-        publish_version(totals, paths["totals"], version=version)
+        deleted = F.col("op") == "delete"
+        delta = applied.select(
+            "line_id", *[F.when(~deleted, F.col(c)).alias(c) for c in changes.LINE_VALUES],
+            F.col("seq").alias("last_seq"), deleted.alias("deleted"))
+        publish_version(delta, paths["line_deltas"], version=version)
+        was_live = F.col("_known").isNotNull() & ~F.coalesce(F.col("_old_del"), F.lit(False))
+        removed = applied.filter(was_live & F.col("_old_order").isNotNull()).select(
+            F.col("_old_order").alias("order_id"),
+            (-F.coalesce(line_amount("_old_qty", "_old_price"), F.lit(0))).alias("_amount"))
+        added = applied.filter(~deleted & F.col("order_id").isNotNull()).select(
+            "order_id", F.coalesce(line_amount(), F.lit(0)).alias("_amount"))
+        moves = removed.unionByName(added).groupBy("order_id").agg(F.sum("_amount").alias("_diff"))
+        old = _lookup(spark, version - 1, moves.select("order_id"), "order_id",
+                      paths["totals"], paths["total_deltas"], TOTALS)
+        new_totals = old.join(moves, "order_id").select(
+            "order_id", (F.col("total_amount") + F.col("_diff")).cast(AMOUNT).alias("total_amount"))
+        publish_version(new_totals, paths["total_deltas"], version=version)
     finally:
-        batch.unpersist()
+        applied.unpersist()
 
 
 def run_order_totals(spark: SparkSession, changes_folder: str, orders: DataFrame,
                      order_lines: DataFrame, root: str, files_per_batch: int | None = None,
-                     available_now: bool = True) -> None:
+                     available_now: bool = True, compact_every: int = 16) -> None:
     """Process the change files in ``changes_folder`` into the tables under ``root``.
 
     With ``available_now`` the query processes every file present and stops; run it
@@ -77,7 +165,8 @@ def run_order_totals(spark: SparkSession, changes_folder: str, orders: DataFrame
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(changes_folder)
     writer = (stream.writeStream
-              .foreachBatch(lambda batch, epoch: apply_batch(spark, batch, epoch, root))
+              .foreachBatch(lambda batch, epoch: apply_batch(spark, batch, epoch, root,
+                                                             compact_every))
               .option("checkpointLocation", _paths(root)["checkpoint"]))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -86,11 +175,10 @@ def run_order_totals(spark: SparkSession, changes_folder: str, orders: DataFrame
 
 
 def current_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed order totals."""
-    return spark.read.parquet(latest_before(spark, _paths(root)["totals"], 1 << 62))
+    """Every order's current total."""
+    return totals_at(spark, root)
 
 
 def current_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed live order lines."""
-    state = spark.read.parquet(latest_before(spark, _paths(root)["state"], 1 << 62))
-    return changes.live_lines(state)
+    """The current live order lines."""
+    return changes.live_lines(lines_at(spark, root))
