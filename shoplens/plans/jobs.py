@@ -23,30 +23,26 @@ from shoplens.sources.files import (publish_version, read_current, register_tabl
 from shoplens.sources.shop import ShopTables, load_table
 
 
-def stage_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Load reviews into a staging table twice (a rerun must not double rows)."""
-    root = new_run_dir(spark, "stage_reviews")
-    reviews = ShopTables(spark, folder).reviews
-    staging.stage_reviews(reviews, root)
-    table, _ = staging.stage_reviews(reviews, root)
+def stage_reviews(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load reviews into the staging table at ``root`` (a fresh run folder by default)."""
+    root = root or new_run_dir(spark, "stage_reviews")
+    table, _ = staging.stage_reviews(ShopTables(spark, folder).reviews, root)
     return table
 
 
-def stage_activity(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_dir(spark, "stage_activity")
-    logs = ShopTables(spark, folder).activity_logs
-    staging.stage_activity(logs, root)
-    table, _ = staging.stage_activity(logs, root)
+def stage_activity(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the flattened logs into the staging table at ``root``."""
+    root = root or new_run_dir(spark, "stage_activity")
+    table, _ = staging.stage_activity(ShopTables(spark, folder).activity_logs, root)
     return table
 
 
-def refresh_product_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the daily refresh twice into one target; return the mart of the second run."""
+def refresh_product_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the daily refresh into ``root``; returns the mart as written."""
     t = ShopTables(spark, folder)
-    root = new_run_dir(spark, "refresh_product_report")
-    inputs = (t.order_lines, t.products, t.categories, t.reviews, t.activity_logs)
-    staging.refresh_product_report(spark, *inputs, root)
-    result = staging.refresh_product_report(spark, *inputs, root)
+    root = root or new_run_dir(spark, "refresh_product_report")
+    result = staging.refresh_product_report(spark, t.order_lines, t.products, t.categories,
+                                            t.reviews, t.activity_logs, root)
     return result["mart"].orderBy(F.col("revenue").desc(), F.col("product_id").asc())
 
 

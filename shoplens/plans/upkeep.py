@@ -168,10 +168,10 @@ FROM shop_orders o
 
 
 def purge_old_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Logs from the 90 days before the fixed instant on, written as the next log table."""
     logs = ShopTables(spark, folder).activity_logs
-    root = new_run_dir(spark, "purge_old_logs") + "/activity_logs"
-    once = _written(changes.purge_old_logs(logs, AS_OF, 90), root)
-    return _written(changes.purge_old_logs(once, AS_OF, 90), root)
+    return _written(changes.purge_old_logs(logs, AS_OF, 90),
+                    new_run_dir(spark, "purge_old_logs") + "/activity_logs")
 
 
 PURGE_OLD_LOGS_SQL = """
