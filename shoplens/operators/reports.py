@@ -118,3 +118,10 @@ def product_profiles(products: DataFrame, categories: DataFrame, price_history:
     asked = products.sparkSession.createDataFrame([(int(i),) for i in ids], "product_id bigint")
     return (asked.join(profiles, "product_id", "left")
             .withColumn("error", F.when(F.col("name").isNull(), F.lit("product not found"))))
+
+
+def profiles_as_json(profiles: DataFrame) -> DataFrame:
+    """Each profile as one JSON document (``product_id``, ``profile``), nulls and accents kept."""
+    body = F.to_json(F.struct(*[F.col(c) for c in profiles.columns]),
+                     {"ignoreNullFields": "false"})
+    return profiles.select("product_id", body.alias("profile"))

@@ -142,14 +142,28 @@ def best_sellers(products: DataFrame, order_lines: DataFrame, n: int = 3) -> Dat
             .select("product_id", "name", F.col("units_sold").cast("bigint")))
 
 
-def products_never_ordered(products: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Anti-join; null product ids in the lines simply match nothing."""
+def products_never_ordered(products: DataFrame, order_lines: DataFrame,
+                           null_aware: bool = False) -> DataFrame:
+    """Products no line refers to (anti-join; null product ids in the lines match nothing).
+
+    With ``null_aware`` the SQL ``NOT IN`` rule applies instead: a single null product
+    id among the lines makes the answer empty.
+    """
     referenced = order_lines.select("product_id").filter(F.col("product_id").isNotNull())
-    return products.join(referenced, "product_id", "left_anti").select("product_id", "name")
+    out = products.join(referenced, "product_id", "left_anti").select("product_id", "name")
+    if not null_aware:
+        return out
+    nulls = order_lines.agg(F.count_if(F.col("product_id").isNull()).alias("_nulls"))
+    return out.crossJoin(F.broadcast(nulls)).filter(F.col("_nulls") == 0).drop("_nulls")
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``column`` (null, if present, is one value)."""
+    return df.select(column).distinct()
 
 
 def distinct_delivery_cities(orders: DataFrame) -> DataFrame:
-    return orders.select("delivery_city").distinct()
+    return distinct_values(orders, "delivery_city")
 
 
 def product_city_grid(products: DataFrame, orders: DataFrame, n: int = 10) -> DataFrame:

@@ -163,3 +163,16 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str | Non
         register_table(spark, name, path)
     return spark.read.schema(df.schema).parquet(path) if not partition_by else \
         spark.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str, kind: str = "view", root: str | None = None) -> DataFrame:
+    """Name a result for SQL users: a temp ``view`` (recomputed on use) or a stored
+    ``table`` written as a new version under ``root`` and registered as ``name``."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table":
+        if root is None:
+            raise ValueError("a stored table needs a root folder")
+        return replace_table(df.sparkSession, df, root, name)
+    raise ValueError(f"unknown kind {kind!r}")

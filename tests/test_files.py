@@ -70,3 +70,10 @@ def test_numbered_versions_are_written_once(spark, tmp_path):
     again = files.publish_version(spark.range(9), root, version=3)
     assert first == again and files.read_current(spark, root).count() == 2
     assert files.latest_before(spark, root, 3) is None
+
+
+def test_materialize(spark, tmp_path):
+    view = files.materialize(spark.range(4), "test_materialized_view")
+    assert view.count() == 4 and spark.table("test_materialized_view").count() == 4
+    table = files.materialize(spark.range(6), "test_materialized_table", "table", str(tmp_path / "t"))
+    assert table.count() == 6 and spark.table("test_materialized_table").count() == 6

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seed import seed_rows, write_tables
 from shoplens.operators import catalog, customers, engagement, sales
+from shoplens.operators import reports as reports_ops
 from shoplens.plans import analytics, reports, upkeep
 from shoplens.sources.shop import ShopTables
 
@@ -119,3 +120,21 @@ def test_customers_joins(shop):
     assert customers.customers_with_orders(t.customers, t.orders).count() == 8
     left = customers.customers_left_orders(t.customers, t.orders)
     assert left.filter(F.col("order_id").isNull()).count() == 0 and left.count() == 10
+
+
+def test_null_aware_never_ordered(spark, shop):
+    _, t = shop
+    lines = t.order_lines.unionByName(spark.createDataFrame(
+        [(99, 1, None, 1, Decimal(1))], t.order_lines.schema))
+    extra = t.products.unionByName(spark.createDataFrame(
+        [(11, "Product 11", 2, Decimal(5), 1, None)], t.products.schema))
+    assert [r.product_id for r in sales.products_never_ordered(extra, lines).collect()] == [11]
+    assert sales.products_never_ordered(extra, lines, null_aware=True).count() == 0
+
+
+def test_profiles_as_json(spark, shop):
+    folder, _ = shop
+    import json
+    docs = {r.product_id: json.loads(r.profile) for r in reports_ops.profiles_as_json(
+        reports.product_profile_lookup(spark, folder, [2])).collect()}
+    assert docs[2]["price_history"] == [] and docs[2]["avg_rating"] is None
