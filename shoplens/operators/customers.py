@@ -18,10 +18,17 @@ def customers_by_country_and_payment(customers: DataFrame, country: str,
             .select("customer_id", "name", "city", "payment_preference"))
 
 
-def customers_by_payment(customers: DataFrame, method: str) -> DataFrame:
+def customers_by_payment(customers: DataFrame, method: str,
+                         collation: str | None = None) -> DataFrame:
+    """Customers preferring ``method``, by city then id.
+
+    Cities sort in UTF-8 byte order unless a ``collation`` (such as ``"fr"``) is
+    given, which sorts them as that language does (café, Écran, Sac).
+    """
+    city = F.col("city") if collation is None else F.collate(F.col("city"), collation)
     return (customers.filter(F.col("payment_preference") == method)
             .select("customer_id", "name", "city")
-            .orderBy(F.col("city").asc_nulls_last(), F.col("customer_id").asc()))
+            .orderBy(city.asc_nulls_last(), F.col("customer_id").asc()))
 
 
 def _names(customers: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from seed import seed_rows, write_tables
 from shoplens.operators import catalog, customers, engagement, sales
 from shoplens.operators import reports as reports_ops
 from shoplens.plans import analytics, reports, upkeep
+from shoplens.schemas import SCHEMAS
 from shoplens.sources.shop import ShopTables
 
 
@@ -138,3 +139,12 @@ def test_profiles_as_json(spark, shop):
     docs = {r.product_id: json.loads(r.profile) for r in reports_ops.profiles_as_json(
         reports.product_profile_lookup(spark, folder, [2])).collect()}
     assert docs[2]["price_history"] == [] and docs[2]["avg_rating"] is None
+
+
+def test_city_order_bytes_or_language(spark):
+    rows = [(1, "A", "Écran", "X", None, "Wave", None, None), (2, "B", "Sac", "X", None, "Wave", None, None),
+            (3, "C", "café", "X", None, "Wave", None, None)]
+    people = spark.createDataFrame(rows, SCHEMAS["customers"])
+    by_bytes = [r.city for r in customers.customers_by_payment(people, "Wave").collect()]
+    by_french = [r.city for r in customers.customers_by_payment(people, "Wave", "fr").collect()]
+    assert by_bytes == ["Sac", "café", "Écran"] and by_french == ["café", "Écran", "Sac"]
