@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions on real tables."""
+"""Queries whose answer has no SQL statement, checked against plain-Python versions on real tables."""
 
 from __future__ import annotations
 

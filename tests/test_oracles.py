@@ -1,4 +1,4 @@
-"""Every query with reference SQL agrees with DuckDB on sf0.01 and on the odd tables
+"""Every query whose answer is also stated in SQL agrees with DuckDB on sf0.01 and on the odd tables
 (nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
