@@ -110,8 +110,11 @@ def ranked(df: DataFrame, order_by: Sequence[tuple[str, bool]], partition_by: Se
         T.StructField(_RANK, T.LongType(), False), T.StructField(_DENSE, T.LongType(), False)])
     numbered = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
                 .mapInPandas(_local_numbering(group_cols, order_cols), schema))
-    numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
-    numbered = numbered.checkpoint(eager=True)
+    # Persisting first lets the checkpoint write reuse the computed rows instead of
+    # computing them a second time; once written, the checkpoint is the only source.
+    cached = numbered.persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = cached.checkpoint(eager=True)
+    cached.unpersist()
 
     per_part = numbered.groupBy(_PID, *group_cols).agg(
         F.max(_RN).alias("_rk_rows"), F.max(_DENSE).alias("_rk_keys"))
