@@ -129,23 +129,46 @@ def model_tests(models: Mapping[str, DataFrame],
     """(model, column, test, failures) for ``not_null`` and ``unique`` column tests.
 
     A not_null failure is a null row; a unique failure is a distinct non-null value
-    seen more than once.
+    seen more than once. A model's tests share one pass: rows are grouped once by the
+    model's unique-tested column (partial counts per executor), and every failure
+    count is read off that grouping.
     """
     frames = []
-    for model, column, test in tests:
+    for model, items in _by_table(tests).items():
         df = models[model]
-        if test == "not_null":
-            failures = df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-        elif test == "unique":
-            failures = (df.filter(F.col(column).isNotNull()).groupBy(column).count()
-                        .filter(F.col("count") > 1).agg(F.count(F.lit(1)).alias("failures")))
-        else:
-            raise ValueError(f"unknown test {test!r}")
-        frames.append(failures.select(F.lit(model).alias("model"), F.lit(column).alias("column"),
-                                      F.lit(test).alias("test"), F.col("failures").cast("bigint")))
+        keys = sorted({column for _, column, test in items if test == "unique"})
+        unknown = [test for _, _, test in items if test not in ("unique", "not_null")]
+        if unknown:
+            raise ValueError(f"unknown test {unknown[0]!r}")
+        if len(keys) != 1:
+            for _, column, test in items:
+                frames.append(model_tests({model: df}, [(model, column, test)]) if len(keys) > 1
+                              else _not_null_only(df, model, column))
+            continue
+        key = keys[0]
+        others = [column for _, column, test in items if test == "not_null" and column != key]
+        grouped = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(others)])
+        failures = {("unique", key): F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)),
+                    ("not_null", key): F.coalesce(F.sum(F.when(F.col(key).isNull(),
+                                                               F.col("_rows"))), F.lit(0))}
+        for i, c in enumerate(others):
+            failures[("not_null", c)] = F.coalesce(F.sum(f"_null_{i}"), F.lit(0))
+        counts = F.array(*[F.struct(F.lit(column).alias("column"), F.lit(test).alias("test"),
+                                    failures[(test, column)].cast("bigint").alias("failures"))
+                           for _, column, test in items])
+        frames.append(grouped.agg(counts.alias("_c")).select(F.explode("_c").alias("c"))
+                      .select(F.lit(model).alias("model"), "c.column", "c.test", "c.failures"))
     return _union(frames)
 
 
+def _not_null_only(df: DataFrame, model: str, column: str) -> DataFrame:
+    return df.agg(F.count_if(F.col(column).isNull()).cast("bigint").alias("failures")).select(
+        F.lit(model).alias("model"), F.lit(column).alias("column"), F.lit("not_null").alias("test"),
+        "failures")
+
+
 # The nine tests on the report's models: product_id not_null and unique on each model,
 # revenue not_null on the mart.
 REPORT_MODEL_TESTS = (

@@ -28,3 +28,18 @@ def test_null_rules_and_planted_faults(spark):
                                                if r[1] == "products"])
     assert [tuple(r) for r in failing.collect()] == [("products.price > 0", 1)]
     assert quality.check_not_null(tables, {"customers": ["email"]}).count() == 2
+
+
+def test_model_tests_count_failures(spark):
+    # made-up model rows: id 1 twice, two null ids, one null revenue
+    mart = spark.createDataFrame([(1, 5.0), (1, 6.0), (2, None), (None, 1.0), (None, 2.0)],
+                                 "product_id long, revenue double")
+    views = spark.createDataFrame([(3,), (3,), (4,)], "product_id long")
+    out = quality.model_tests({"mart": mart, "views": views}, [
+        ("mart", "product_id", "not_null"), ("mart", "product_id", "unique"),
+        ("mart", "revenue", "not_null"), ("views", "product_id", "unique"),
+        ("views", "product_id", "not_null")])
+    got = {(r.model, r.column, r.test): r.failures for r in out.collect()}
+    assert got == {("mart", "product_id", "not_null"): 2, ("mart", "product_id", "unique"): 1,
+                   ("mart", "revenue", "not_null"): 1, ("views", "product_id", "unique"): 1,
+                   ("views", "product_id", "not_null"): 0}
