@@ -35,29 +35,50 @@ def _names(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "name")
 
 
+def _ordering_customers(orders: DataFrame) -> DataFrame:
+    """Distinct customer ids of the orders: a customer with a third of all orders
+    becomes one row (partial aggregation), so semi and anti joins see no hot key."""
+    return orders.select("customer_id").distinct()
+
+
+# The outer-join shapes are written so that the orders side, where one customer may
+# hold a large share of the rows, is always the side the adaptive planner can split:
+# an inner join (either side splits) or the left side of a left outer join. A full
+# outer join cannot split a hot key on either side, so it is built from those parts.
+
 def customers_left_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return (_names(customers).join(orders.select("customer_id", "order_id"), "customer_id", "left")
-            .select("customer_id", "name", "order_id"))
+    """Every (customer, order) match, plus each customer without orders with a null order."""
+    matched = (orders.select("customer_id", "order_id").join(_names(customers), "customer_id")
+               .select("customer_id", "name", "order_id"))
+    alone = (_names(customers).join(_ordering_customers(orders), "customer_id", "left_anti")
+             .select("customer_id", "name", F.lit(None).cast("bigint").alias("order_id")))
+    return matched.unionByName(alone)
 
 
 def customers_right_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return (_names(customers).join(orders.select("customer_id", "order_id"), "customer_id", "right")
+    """Every order with its customer's name, null when the customer is unknown."""
+    return (orders.select("customer_id", "order_id").join(_names(customers), "customer_id", "left")
             .select("order_id", "name"))
 
 
 def customers_full_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    c = _names(customers)
-    o = orders.select(F.col("customer_id").alias("_order_customer"), "order_id")
-    return (c.join(o, c["customer_id"] == o["_order_customer"], "full")
-            .select("customer_id", "name", "order_id"))
+    """Matches both ways: every order (customer columns null when unknown) plus every
+    customer without orders."""
+    c = _names(customers).withColumnRenamed("customer_id", "_known")
+    every_order = (orders.select("customer_id", "order_id")
+                   .join(c, F.col("customer_id") == F.col("_known"), "left")
+                   .select(F.col("_known").alias("customer_id"), "name", "order_id"))
+    alone = (_names(customers).join(_ordering_customers(orders), "customer_id", "left_anti")
+             .select("customer_id", "name", F.lit(None).cast("bigint").alias("order_id")))
+    return every_order.unionByName(alone)
 
 
 def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return _names(customers).join(orders.select("customer_id"), "customer_id", "left_semi")
+    return _names(customers).join(_ordering_customers(orders), "customer_id", "left_semi")
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return _names(customers).join(orders.select("customer_id"), "customer_id", "left_anti")
+    return _names(customers).join(_ordering_customers(orders), "customer_id", "left_anti")
 
 
 def order_count_per_customer(customers: DataFrame, orders: DataFrame) -> DataFrame:

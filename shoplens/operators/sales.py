@@ -149,7 +149,8 @@ def products_never_ordered(products: DataFrame, order_lines: DataFrame,
     With ``null_aware`` the SQL ``NOT IN`` rule applies instead: a single null product
     id among the lines makes the answer empty.
     """
-    referenced = order_lines.select("product_id").filter(F.col("product_id").isNotNull())
+    referenced = (order_lines.select("product_id").filter(F.col("product_id").isNotNull())
+                  .distinct())
     out = products.join(referenced, "product_id", "left_anti").select("product_id", "name")
     if not null_aware:
         return out

@@ -52,3 +52,37 @@ def test_report_aggregates_before_joining(spark):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     # sales, review scores and view counts are each aggregated below the joins
     assert optimized.count("Aggregate") >= 3
+
+
+def test_hot_customer_join_is_split(spark):
+    """One customer with a third of the orders: the adaptive planner splits it."""
+    from pyspark.sql import functions as F
+
+    from shoplens.operators import customers as customer_ops
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        orders = spark.range(60000).select(
+            F.col("id").alias("order_id"),
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 5000).alias("customer_id"))
+        people = spark.range(5000).select(F.col("id").alias("customer_id"),
+                                          F.concat(F.lit("c"), F.col("id")).alias("name"))
+        for df in (customer_ops.customers_right_orders(people, orders),
+                   customer_ops.customers_full_orders(people, orders),
+                   customer_ops.customers_left_orders(people, orders)):
+            assert len(df.collect()) >= 60000
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "isFinalPlan=true" in plan and "skew=true" in plan, plan
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
