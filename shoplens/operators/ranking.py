@@ -6,7 +6,9 @@ one task too. ``ranked`` instead:
 
 1. range-partitions the rows on (group keys, sort keys), so a hot group is spread
    over several partitions while equal sort keys stay together;
-2. numbers rows inside each partition in one streaming pass (sorted input);
+2. numbers rows inside each partition in one streaming pass over the sorted rows
+   (``monotonically_increasing_id`` for a plain row number, otherwise an Arrow
+   batch pass with ``mapInPandas``);
 3. adds to each partition's first group the counts of that group in earlier
    partitions. Only a partition's first group can continue from an earlier
    partition, so the offset table has at most one row per partition: it is
@@ -108,8 +110,17 @@ def ranked(df: DataFrame, order_by: Sequence[tuple[str, bool]], partition_by: Se
     schema = T.StructType(df.schema.fields + [
         T.StructField(_PID, T.IntegerType(), False), T.StructField(_RN, T.LongType(), False),
         T.StructField(_RANK, T.LongType(), False), T.StructField(_DENSE, T.LongType(), False)])
-    numbered = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-                .mapInPandas(_local_numbering(group_cols, order_cols), schema))
+    ordered = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    if method == "row_number" and not group_cols:
+        # A plain row number needs no Python: the partition id and the position in
+        # the sorted partition are the two halves of monotonically_increasing_id.
+        mid = F.monotonically_increasing_id()
+        position = mid.bitwiseAND(F.lit((1 << 33) - 1)) + 1
+        numbered = ordered.select(*df.columns, F.shiftright(mid, 33).cast("int").alias(_PID),
+                                  position.alias(_RN), position.alias(_RANK),
+                                  position.alias(_DENSE))
+    else:
+        numbered = ordered.mapInPandas(_local_numbering(group_cols, order_cols), schema)
     # Persisting first lets the checkpoint write reuse the computed rows instead of
     # computing them a second time; once written, the checkpoint is the only source.
     cached = numbered.persist(StorageLevel.MEMORY_AND_DISK)

@@ -45,3 +45,11 @@ def test_global_matches_window(skewed, method):
 def test_rejects_unknown_method(skewed):
     with pytest.raises(ValueError):
         ranked(skewed, [("v", True)], method="percent_rank")
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_global_row_number(skewed, partitions):
+    got = ranked(skewed, [("v", True), ("id", True)], method="row_number", out="r",
+                 num_partitions=partitions)
+    want = skewed.withColumn("r", F.row_number().over(Window.orderBy("v", "id")))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
