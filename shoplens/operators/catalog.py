@@ -53,25 +53,22 @@ def large_categories(products: DataFrame, categories: DataFrame, more_than: int
         F.col("product_count") > more_than)
 
 
-def _price_totals(products: DataFrame) -> DataFrame:
-    """One row: sum and count of all prices (a scalar subquery, broadcast by construction)."""
-    return products.agg(F.sum("price").alias("_sum"), F.count("price").alias("_n"))
-
-
 def products_above_average_price(products: DataFrame) -> DataFrame:
-    """Price strictly above the exact mean, tested as ``price * n > sum`` (no rounding)."""
-    totals = F.broadcast(_price_totals(products))
-    return (products.crossJoin(totals)
-            .filter(F.col("price") * F.col("_n") > F.col("_sum"))
+    """Price strictly above the exact mean, tested as ``price * n > sum`` (no rounding).
+
+    Sum and count are scalar subqueries: computed once, used as constants by every task.
+    """
+    total = products.agg(F.sum("price")).scalar()
+    count = products.agg(F.count("price")).scalar()
+    return (products.filter(F.col("price") * count > total)
             .select("product_id", "name", "price"))
 
 
 def price_gap_to_average(products: DataFrame) -> DataFrame:
-    mean = _price_totals(products).select(
-        exact_mean(F.col("_sum"), F.col("_n"), 6, 14, total_scale=2).alias("_mean"))
-    return (products.crossJoin(F.broadcast(mean))
-            .select("product_id", "name", "price",
-                    (F.col("price") - F.col("_mean")).cast(T.DecimalType(15, 6)).alias("gap")))
+    mean = products.agg(exact_mean(F.sum("price"), F.count("price"), 6, 14,
+                                   total_scale=2)).scalar()
+    return products.select("product_id", "name", "price",
+                           (F.col("price") - mean).cast(T.DecimalType(15, 6)).alias("gap"))
 
 
 def price_with_category_average(products: DataFrame, categories: DataFrame) -> DataFrame:

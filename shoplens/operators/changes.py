@@ -37,10 +37,9 @@ def insert_with_defaults(df: DataFrame, new: DataFrame, key: str, order_by: Sequ
     else null.
     """
     defaults = dict(defaults or {})
-    top = df.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
+    top = df.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
     numbered = ranked(new, [(c, True) for c in order_by], method="row_number", out="_pos")
-    filled = numbered.crossJoin(F.broadcast(top)).withColumn(
-        key, (F.col("_top") + F.col("_pos")).cast(df.schema[key].dataType))
+    filled = numbered.withColumn(key, (top + F.col("_pos")).cast(df.schema[key].dataType))
     columns = []
     for field in df.schema.fields:
         if field.name in filled.columns:
@@ -62,12 +61,11 @@ def update_first_match(df: DataFrame, condition: Column, values: Mapping[str, Co
                        key: str, order: Sequence[Column]) -> DataFrame:
     """Change at most one row: the first match of ``condition`` in ``order``.
 
-    The key of that row is found with a top-1 (one row, broadcast), then a plain
+    The key of that row is found with a top-1 scalar subquery, then a plain
     ``update_where`` on the key.
     """
-    first = df.filter(condition).orderBy(*order).limit(1).select(F.col(key).alias("_hit"))
-    marked = df.join(F.broadcast(first), F.col(key) == F.col("_hit"), "left")
-    return update_where(marked, F.col("_hit").isNotNull(), values).drop("_hit")
+    first = df.filter(condition).orderBy(*order).limit(1).select(key).scalar()
+    return update_where(df, F.col(key) == first, values)
 
 
 def set_field(df: DataFrame, name: str, value) -> DataFrame:

@@ -107,10 +107,9 @@ def customers_above_average_revenue(customers: DataFrame, orders: DataFrame,
                                     order_lines: DataFrame) -> DataFrame:
     """Customers above the exact mean customer revenue, tested as ``revenue * n > sum``."""
     revenue = revenue_per_customer(orders, order_lines)
-    totals = revenue.agg(F.sum("revenue").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    above = (revenue.crossJoin(F.broadcast(totals))
-             .filter(F.col("revenue") * F.col("_n") > F.col("_sum"))
-             .select("customer_id", "revenue"))
+    total = revenue.agg(F.sum("revenue")).scalar()
+    count = revenue.agg(F.count(F.lit(1))).scalar()
+    above = revenue.filter(F.col("revenue") * count > total).select("customer_id", "revenue")
     return above.join(_names(customers), "customer_id").select("customer_id", "name", "revenue")
 
 

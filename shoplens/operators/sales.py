@@ -17,18 +17,16 @@ from shoplens.schemas import AMOUNT
 def shop_counts(orders: DataFrame, customers: DataFrame, activity_logs: DataFrame,
                 country: str, delivered: str = "delivered") -> DataFrame:
     """Headline counts as (measure, value) rows; each count is one scan with partial counts."""
-    order_counts = orders.agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count_if(F.col("status") == delivered).alias("delivered_orders"))
-    in_country = customers.agg(F.count_if(F.col("country") == country).alias("customers"))
-    logs = activity_logs.agg(F.count(F.lit(1)).alias("logs"))
-    row = order_counts.crossJoin(in_country).crossJoin(logs)
-    return row.select(F.explode(F.array(
-        F.struct(F.lit("orders").alias("measure"), F.col("orders").alias("value")),
-        F.struct(F.lit("delivered_orders").alias("measure"), F.col("delivered_orders").alias("value")),
-        F.struct(F.lit("customers_in_calvene").alias("measure"), F.col("customers").alias("value")),
-        F.struct(F.lit("activity_logs").alias("measure"), F.col("logs").alias("value")))).alias("m")
-    ).select("m.measure", "m.value")
+    def measure(name: str, value) -> DataFrame:
+        return value.select(F.lit(name).alias("measure"), F.col("value").cast("bigint"))
+
+    return (measure("orders", orders.agg(F.count(F.lit(1)).alias("value")))
+            .unionByName(measure("delivered_orders", orders.agg(
+                F.count_if(F.col("status") == delivered).alias("value"))))
+            .unionByName(measure("customers_in_calvene", customers.agg(
+                F.count_if(F.col("country") == country).alias("value"))))
+            .unionByName(measure("activity_logs", activity_logs.agg(
+                F.count(F.lit(1)).alias("value")))))
 
 
 def total_revenue(order_lines: DataFrame) -> DataFrame:
@@ -91,9 +89,9 @@ def delivered_orders_above_average(orders: DataFrame, customers: DataFrame,
                  .join(customers.select("customer_id", "name"), "customer_id")
                  .select("order_id", "name", "order_date"))
     revenue = revenue_per_order(order_lines).join(delivered, "order_id")
-    totals = revenue.agg(F.sum("revenue").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    return (revenue.crossJoin(F.broadcast(totals))
-            .filter(F.col("revenue") * F.col("_n") > F.col("_sum"))
+    total = revenue.agg(F.sum("revenue")).scalar()
+    count = revenue.agg(F.count(F.lit(1))).scalar()
+    return (revenue.filter(F.col("revenue") * count > total)
             .select("order_id", "name", "order_date", "revenue")
             .orderBy(F.col("revenue").desc(), F.col("order_id").asc()))
 
@@ -154,8 +152,8 @@ def products_never_ordered(products: DataFrame, order_lines: DataFrame,
     out = products.join(referenced, "product_id", "left_anti").select("product_id", "name")
     if not null_aware:
         return out
-    nulls = order_lines.agg(F.count_if(F.col("product_id").isNull()).alias("_nulls"))
-    return out.crossJoin(F.broadcast(nulls)).filter(F.col("_nulls") == 0).drop("_nulls")
+    nulls = order_lines.agg(F.count_if(F.col("product_id").isNull())).scalar()
+    return out.filter(nulls == 0)
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:

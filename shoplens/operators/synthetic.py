@@ -52,7 +52,8 @@ def position(u: Column, count: Column) -> Column:
 
 
 def _with_count(df: DataFrame, counted: DataFrame, name: str) -> DataFrame:
-    return df.crossJoin(F.broadcast(counted.agg(F.count(F.lit(1)).alias(name))))
+    """``df`` with the row count of ``counted`` (a scalar subquery) as column ``name``."""
+    return df.withColumn(name, counted.agg(F.count(F.lit(1))).scalar())
 
 
 def instant_before(as_of: dt.datetime, days: int, u: Column) -> Column:
@@ -70,12 +71,11 @@ def generate_customers(customers: DataFrame, n: int, seed: int, as_of: dt.date)
     730 days ending at ``as_of``.
     """
     spark = customers.sparkSession
-    top = customers.agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("_top"))
+    top = customers.agg(F.coalesce(F.max("customer_id"), F.lit(0))).scalar()
     places = customers.select("city", "country").distinct()
     places = ranked(places, [("city", True), ("country", True)], method="row_number",
                     out="_place")
-    rows = spark.range(n).crossJoin(F.broadcast(top)).withColumn(
-        "customer_id", F.col("_top") + F.col("id") + 1)
+    rows = spark.range(n).withColumn("customer_id", top + F.col("id") + 1)
     rid = F.col("customer_id")
     rows = _with_count(rows, places, "_places").withColumn(
         "_place", position(draw(seed, rid, "place"), F.col("_places")))

@@ -73,12 +73,11 @@ FROM products
 def update_first_match(spark: SparkSession, folder: str) -> DataFrame:
     """New comment on the first review (lowest id) of the lowest review's customer and product."""
     reviews = ShopTables(spark, folder).reviews
-    target = reviews.orderBy("review_id").limit(1).select(
-        F.col("customer_id").alias("_c"), F.col("product_id").alias("_p"))
-    marked = reviews.crossJoin(F.broadcast(target))
-    match = (F.col("customer_id") == F.col("_c")) & (F.col("product_id") == F.col("_p"))
-    out = changes.update_first_match(marked, match, {"comment": F.lit(NEW_COMMENT)},
-                                     "review_id", [F.col("review_id").asc()]).drop("_c", "_p")
+    first = reviews.orderBy("review_id").limit(1)
+    match = ((F.col("customer_id") == first.select("customer_id").scalar())
+             & (F.col("product_id") == first.select("product_id").scalar()))
+    out = changes.update_first_match(reviews, match, {"comment": F.lit(NEW_COMMENT)},
+                                     "review_id", [F.col("review_id").asc()])
     return _written(out, new_run_dir(spark, "update_first_match") + "/reviews")
 
 
