@@ -17,10 +17,6 @@ from shoplens.functions.money import mean_rating, revenue_sum, utc_date
 from shoplens.operators.catalog import with_category_name
 from shoplens.operators.engagement import product_views, review_summary
 
-REPORT_COLUMNS = ("product_id", "product", "category", "units_sold", "revenue", "avg_rating",
-                  "review_count", "view_count")
-
-
 def product_sales(order_lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Units and revenue per known product of a known category, every line counted."""
     per_product = order_lines.groupBy("product_id").agg(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.operators import reports
 from shoplens.sources.shop import ShopTables
@@ -89,9 +88,3 @@ def product_profile_lookup(spark: SparkSession, folder: str, ids) -> DataFrame:
     t = ShopTables(spark, folder)
     return reports.product_profiles(t.products, t.categories, t.price_history, t.reviews, ids=ids)
 
-
-def report_totals_match(spark: SparkSession, folder: str) -> bool:
-    """The report's revenue adds up to the revenue of lines with a known product and category."""
-    report = product_report(spark, folder).agg(F.sum("revenue")).first()[0]
-    direct = product_sales(spark, folder).agg(F.sum("revenue")).first()[0]
-    return report == direct

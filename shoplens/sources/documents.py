@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.schemas import METADATA, SCHEMAS
+from shoplens.schemas import METADATA
 
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 DATE_KIND = "OBJECT<`$date`: STRING>"
@@ -187,6 +187,3 @@ def flatten_documents(df: DataFrame, sep: str = "_") -> DataFrame:
     if len(set(names)) != len(names):
         raise ValueError(f"flattened names collide: {sorted(n for n in names if names.count(n) > 1)}")
     return df.select(*columns)
-
-
-REVIEW_DOCUMENT_COLUMNS = [f.name for f in SCHEMAS["reviews"].fields] + ["source_app"]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seed import seed_rows, write_tables
+from support import folder
 from shoplens.operators import catalog, customers, engagement, sales
 from shoplens.operators import reports as reports_ops
 from shoplens.plans import analytics, reports, upkeep
@@ -148,3 +149,16 @@ def test_city_order_bytes_or_language(spark):
     by_bytes = [r.city for r in customers.customers_by_payment(people, "Wave").collect()]
     by_french = [r.city for r in customers.customers_by_payment(people, "Wave", "fr").collect()]
     assert by_bytes == ["Sac", "café", "Écran"] and by_french == ["café", "Écran", "Sac"]
+
+
+def test_report_revenue_adds_up(spark):
+    """Report revenue plus revenue of lines without a known product and category is the
+    total revenue of all lines."""
+    path = folder("sf0.01")
+    t = ShopTables(spark, path)
+    report = reports.product_report(spark, path).agg(F.sum("revenue")).first()[0]
+    total = analytics.total_revenue(spark, path).first()[0]
+    known = t.products.join(t.categories.select("category_id"), "category_id", "left_semi")
+    orphan = (t.order_lines.join(known.select("product_id"), "product_id", "left_anti")
+              .agg(F.sum(F.col("quantity") * F.col("unit_price"))).first()[0])
+    assert report + (orphan or 0) == total
