@@ -1,8 +1,10 @@
-"""Ranks and row numbers that never put a whole group, or the whole table, in one task.
+"""Ranks and row numbers that never put a whole hot group, or the whole table, in one task.
 
 ``Window.orderBy`` without ``partitionBy`` runs in a single task, and a window
 partitioned by a hot key (one customer with a third of the orders) runs that key in
-one task too. ``ranked`` instead:
+one task too. ``ranked`` counts rows per group first and sends only hot groups (more
+rows than an average partition) down the range path; other groups use an ordinary
+window. The range path (``ranked_by_ranges``):
 
 1. range-partitions the rows on (group keys, sort keys), so a hot group is spread
    over several partitions while equal sort keys stay together;
@@ -91,20 +93,63 @@ def _local_numbering(group_cols: Sequence[str], order_cols: Sequence[str]):
     return number
 
 
+# A group smaller than this is sorted by one task without trouble, whatever its share.
+MIN_HOT_ROWS = 100_000
+
+_WINDOW_FUNCTIONS = {"rank": F.rank, "row_number": F.row_number, "dense_rank": F.dense_rank}
+
+
 def ranked(df: DataFrame, order_by: Sequence[tuple[str, bool]], partition_by: Sequence[str] = (),
-           method: str = "rank", out: str = "rank", num_partitions: int | None = None) -> DataFrame:
+           method: str = "rank", out: str = "rank", num_partitions: int | None = None,
+           min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Add ``out``: the ``rank``, ``row_number`` or ``dense_rank`` of each row.
 
     ``order_by`` is a list of ``(column, ascending)``; ``partition_by`` the group
     columns. For ``row_number`` put a unique key last in ``order_by`` to make the
     numbering deterministic.
+
+    With groups, rows are first counted per group (partial counts per executor). A
+    group is hot when it holds more rows than an average partition (and at least
+    ``min_hot_rows``); at most ``num_partitions`` groups can be, so their keys are a
+    list of bounded size. Other groups are numbered by an ordinary window (no group
+    is bigger than a partition); hot groups, and a ranking without groups, by range
+    partitioning (``ranked_by_ranges``).
     """
-    if method not in ("rank", "row_number", "dense_rank"):
+    if method not in _WINDOW_FUNCTIONS:
         raise ValueError(f"unknown ranking method {method!r}")
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group_cols = list(partition_by)
+    if not group_cols:
+        return ranked_by_ranges(df, order_by, [], method, out, n)
+    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rk_rows"))
+    total = counts.agg(F.sum("_rk_rows")).scalar()
+    hot_rows = F.col("_rk_rows") * F.lit(n) > total
+    hot_keys = (counts.filter(hot_rows & (F.col("_rk_rows") >= F.lit(min_hot_rows)))
+                .select(*group_cols).limit(n + 1).collect())
+    if not hot_keys:
+        return _by_window(df, order_by, group_cols, method, out)
+    hot = df.sparkSession.createDataFrame(hot_keys, counts.select(*group_cols).schema)
+    hot = hot.select(*[F.col(c).alias(f"_rk_hot_{i}") for i, c in enumerate(group_cols)])
+    match = None
+    for i, c in enumerate(group_cols):
+        term = F.col(c).eqNullSafe(F.col(f"_rk_hot_{i}"))
+        match = term if match is None else match & term
+    normal = df.join(F.broadcast(hot), match, "left_anti")
+    heavy = df.join(F.broadcast(hot), match, "left_semi")
+    return (_by_window(normal, order_by, group_cols, method, out)
+            .unionByName(ranked_by_ranges(heavy, order_by, group_cols, method, out, n)))
+
+
+def _by_window(df: DataFrame, order_by, group_cols, method: str, out: str) -> DataFrame:
+    window = Window.partitionBy(*group_cols).orderBy(*[_sort_expr(c, a) for c, a in order_by])
+    return df.withColumn(out, _WINDOW_FUNCTIONS[method]().over(window).cast("long"))
+
+
+def ranked_by_ranges(df: DataFrame, order_by: Sequence[tuple[str, bool]], group_cols: list[str],
+                     method: str, out: str, n: int) -> DataFrame:
+    """Rank by range partitioning: no task holds a whole group or the whole table."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group_cols = list(partition_by)
     order_cols = [c for c, _ in order_by]
     sort = [F.col(c).asc_nulls_first() for c in group_cols] + [_sort_expr(c, a) for c, a in order_by]
     schema = T.StructType(df.schema.fields + [

@@ -23,12 +23,13 @@ def skewed(spark):
     return spark.createDataFrame(rows, "id long, grp int, v int")
 
 
+@pytest.mark.parametrize("min_hot_rows", [0, 100_000])
 @pytest.mark.parametrize("partitions", [1, 3, 17])
 @pytest.mark.parametrize("method", ["rank", "row_number", "dense_rank"])
-def test_partitioned_matches_window(skewed, partitions, method):
+def test_partitioned_matches_window(skewed, partitions, method, min_hot_rows):
     order = [("v", False), ("id", True)] if method == "row_number" else [("v", False)]
     got = ranked(skewed, order, partition_by=["grp"], method=method, out="r",
-                 num_partitions=partitions)
+                 num_partitions=partitions, min_hot_rows=min_hot_rows)
     window = Window.partitionBy("grp").orderBy(*[F.col(c).desc() if not a else F.col(c).asc()
                                                  for c, a in order])
     want = skewed.withColumn("r", getattr(F, method)().over(window))
@@ -53,3 +54,10 @@ def test_global_row_number(skewed, partitions):
                  num_partitions=partitions)
     want = skewed.withColumn("r", F.row_number().over(Window.orderBy("v", "id")))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_hot_groups_take_the_range_path(skewed):
+    got = ranked(skewed, [("v", False)], partition_by=["grp"], method="rank", out="r",
+                 num_partitions=3, min_hot_rows=0)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Union" in plan
