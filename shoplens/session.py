@@ -26,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files (written by the ranking helper) are removed by Spark once
+    # nothing refers to them any more, so long sessions do not accumulate them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

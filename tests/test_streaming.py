@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import changes
+from shoplens.sources.documents import flatten_documents
 from shoplens.sources.shop import ShopTables
 from shoplens.streaming import order_totals, stage_activity
 from support import folder
@@ -41,3 +42,19 @@ def test_stage_activity_stream_restart(spark, tmp_path):
                                           file_glob="activity_logs.parquet")
     logs = ShopTables(spark, source).activity_logs
     assert stage_activity.staged(spark, target).count() == logs.count()
+
+
+def test_stage_activity_stream_with_late_arrivals(spark, tmp_path):
+    logs = ShopTables(spark, folder("sf0.001")).activity_logs
+    stored = logs.withColumn("_i", F.monotonically_increasing_id())
+    middle = stored.agg(F.percentile_approx("_i", 0.5)).first()[0]
+    landing = str(tmp_path / "landing")
+    target, checkpoint = str(tmp_path / "staged"), str(tmp_path / "checkpoint")
+    # split in stored order: rows stored late land in the second file, older than
+    # many rows of the first
+    stored.filter(F.col("_i") <= middle).drop("_i").write.mode("append").parquet(landing)
+    stage_activity.run_stage_activity(spark, landing, target, checkpoint)
+    stored.filter(F.col("_i") > middle).drop("_i").write.mode("append").parquet(landing)
+    stage_activity.run_stage_activity(spark, landing, target, checkpoint)
+    stage_activity.run_stage_activity(spark, landing, target, checkpoint)
+    assert same(stage_activity.staged(spark, target), flatten_documents(logs))
