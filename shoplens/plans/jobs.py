@@ -18,8 +18,7 @@ from shoplens.operators import staging
 from shoplens.schemas import PRODUCT_REPORT_COLUMNS, RELATIONAL_TABLES, SCHEMAS
 from shoplens.session import new_run_dir
 from shoplens.sources import documents
-from shoplens.sources.files import (publish_version, read_current, register_table, replace_table,
-                                    scan)
+from shoplens.sources.files import publish_version, read_current, replace_table, scan
 from shoplens.sources.shop import ShopTables, load_table
 
 
