@@ -120,7 +120,7 @@ def ranked(df: DataFrame, order_by: Sequence[tuple[str, bool]], partition_by: Se
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     group_cols = list(partition_by)
     if not group_cols:
-        return ranked_by_ranges(df, order_by, [], method, out, n)
+        return ranked_by_ranges(df, order_by, [], method, out, num_partitions)
     counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rk_rows"))
     total = counts.agg(F.sum("_rk_rows")).scalar()
     hot_rows = F.col("_rk_rows") * F.lit(n) > total
@@ -137,7 +137,8 @@ def ranked(df: DataFrame, order_by: Sequence[tuple[str, bool]], partition_by: Se
     normal = df.join(F.broadcast(hot), match, "left_anti")
     heavy = df.join(F.broadcast(hot), match, "left_semi")
     return (_by_window(normal, order_by, group_cols, method, out)
-            .unionByName(ranked_by_ranges(heavy, order_by, group_cols, method, out, n)))
+            .unionByName(ranked_by_ranges(heavy, order_by, group_cols, method, out,
+                                          num_partitions)))
 
 
 def _by_window(df: DataFrame, order_by, group_cols, method: str, out: str) -> DataFrame:
@@ -146,8 +147,12 @@ def _by_window(df: DataFrame, order_by, group_cols, method: str, out: str) -> Da
 
 
 def ranked_by_ranges(df: DataFrame, order_by: Sequence[tuple[str, bool]], group_cols: list[str],
-                     method: str, out: str, n: int) -> DataFrame:
-    """Rank by range partitioning: no task holds a whole group or the whole table."""
+                     method: str, out: str, n: int | None = None) -> DataFrame:
+    """Rank by range partitioning: no task holds a whole group or the whole table.
+
+    Without ``n`` the session's shuffle partition count is used and the adaptive
+    planner may merge neighbouring ranges of small inputs (order is kept).
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order_cols = [c for c, _ in order_by]
@@ -155,7 +160,8 @@ def ranked_by_ranges(df: DataFrame, order_by: Sequence[tuple[str, bool]], group_
     schema = T.StructType(df.schema.fields + [
         T.StructField(_PID, T.IntegerType(), False), T.StructField(_RN, T.LongType(), False),
         T.StructField(_RANK, T.LongType(), False), T.StructField(_DENSE, T.LongType(), False)])
-    ordered = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    ranged = df.repartitionByRange(n, *sort) if n else df.repartitionByRange(*sort)
+    ordered = ranged.sortWithinPartitions(*sort)
     if method == "row_number" and not group_cols:
         # A plain row number needs no Python: the partition id and the position in
         # the sorted partition are the two halves of monotonically_increasing_id.
