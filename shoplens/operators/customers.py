@@ -122,3 +122,12 @@ def customer_revenue_rank(customers: DataFrame, orders: DataFrame,
                  method="rank", out="revenue_rank")
     return out.select("customer_id", "name", "revenue",
                       F.col("revenue_rank").cast("int").alias("revenue_rank"))
+
+
+def pair_counts(df: DataFrame, key: str, member: str) -> DataFrame:
+    """Per non-null ``key``: members and the number of unordered pairs of distinct members,
+    ``n * (n - 1) / 2``, counted without listing any pair (one aggregate)."""
+    members = (df.filter(F.col(key).isNotNull()).groupBy(key)
+               .agg(F.count_distinct(member).alias("members")))
+    return members.select(key, "members",
+                          (F.col("members") * (F.col("members") - 1) / 2).cast("bigint").alias("pairs"))

@@ -325,6 +325,30 @@ FROM r
 """
 
 
+def same_city_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city, the customers living there and the pairs of distinct customers they form."""
+    return customers.pair_counts(_t(spark, folder).customers, "city", "customer_id")
+
+
+SAME_CITY_PAIR_COUNTS_SQL = """
+SELECT city, count(DISTINCT customer_id) AS members,
+       (count(DISTINCT customer_id) * (count(DISTINCT customer_id) - 1) // 2)::BIGINT AS pairs
+FROM customers WHERE city IS NOT NULL GROUP BY city
+"""
+
+
+def same_category_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category id, its products and the pairs of distinct products they form."""
+    return customers.pair_counts(_t(spark, folder).products, "category_id", "product_id")
+
+
+SAME_CATEGORY_PAIR_COUNTS_SQL = """
+SELECT category_id, count(DISTINCT product_id) AS members,
+       (count(DISTINCT product_id) * (count(DISTINCT product_id) - 1) // 2)::BIGINT AS pairs
+FROM products WHERE category_id IS NOT NULL GROUP BY category_id
+"""
+
+
 # --- orders and sales --------------------------------------------------------------------
 
 def shop_counts(spark: SparkSession, folder: str) -> DataFrame:

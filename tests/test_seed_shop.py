@@ -162,3 +162,12 @@ def test_report_revenue_adds_up(spark):
     orphan = (t.order_lines.join(known.select("product_id"), "product_id", "left_anti")
               .agg(F.sum(F.col("quantity") * F.col("unit_price"))).first()[0])
     assert report + (orphan or 0) == total
+
+
+def test_pair_counts(spark, shop):
+    folder, _ = shop
+    cities = {r.city: (r.members, r.pairs) for r in analytics.same_city_pair_counts(spark, folder).collect()}
+    assert cities["Abidjan"] == (2, 1) and cities["Dakar"] == (1, 0)
+    categories = {r.category_id: r.pairs for r in
+                  analytics.same_category_pair_counts(spark, folder).collect()}
+    assert sum(categories.values()) == 12
