@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.engagement import PRODUCT_VIEW, review_summary
 from shoplens.operators.quality import REPORT_MODEL_TESTS, model_tests
 from shoplens.operators.reports import assemble_report, product_sales
+from shoplens.session import in_parallel
 from shoplens.sources.documents import flatten_documents
 from shoplens.sources.files import publish_version, register_table
 
@@ -64,8 +65,10 @@ def refresh_product_report(spark: SparkSession, order_lines: DataFrame, products
     completely written; test failures are recorded, not fatal. Returns the mart as
     written, the staged row counts and the test results.
     """
-    staged_reviews, review_rows = stage_reviews(reviews, f"{root}/stage_reviews")
-    staged_activity, activity_rows = stage_activity(activity_logs, f"{root}/stage_activity")
+    # The two loads are independent, so they run as concurrent jobs.
+    (staged_reviews, review_rows), (staged_activity, activity_rows) = in_parallel([
+        lambda: stage_reviews(reviews, f"{root}/stage_reviews"),
+        lambda: stage_activity(activity_logs, f"{root}/stage_activity")])
     sales = product_sales(order_lines, products, categories)
     scores = review_summary(staged_reviews)
     views = views_from_staged(staged_activity)

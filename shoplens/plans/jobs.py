@@ -16,9 +16,10 @@ from shoplens.functions.money import utc_date
 from shoplens.operators import reports as report_ops
 from shoplens.operators import staging
 from shoplens.schemas import PRODUCT_REPORT_COLUMNS, RELATIONAL_TABLES, SCHEMAS
-from shoplens.session import new_run_dir
+from shoplens.session import in_parallel, new_run_dir
 from shoplens.sources import documents
-from shoplens.sources.files import publish_version, read_current, replace_table, scan
+from shoplens.sources.files import (publish_version, read_current, register_table, replace_table,
+                                    scan)
 from shoplens.sources.shop import ShopTables, load_table
 
 
@@ -74,11 +75,14 @@ def reload_staging_table(spark: SparkSession, folder: str, table: str = "price_h
 def snapshot_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot the seven relational tables as Parquet, registered as ``snapshot_<table>``."""
     root = new_run_dir(spark, "snapshot_shop_tables")
-    counts = []
-    for name in RELATIONAL_TABLES:
-        _, rows = staging.load_counted(load_table(spark, folder, name), f"{root}/{name}",
-                                       table=f"snapshot_{name}")
-        counts.append((name, rows))
+
+    def snapshot(name: str):
+        return lambda: staging.load_counted(load_table(spark, folder, name), f"{root}/{name}")
+
+    written = in_parallel([snapshot(name) for name in RELATIONAL_TABLES])
+    for name, (path, _) in zip(RELATIONAL_TABLES, written):
+        register_table(spark, f"snapshot_{name}", path)
+    counts = [(name, rows) for name, (_, rows) in zip(RELATIONAL_TABLES, written)]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -88,13 +92,15 @@ def format_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     reviews = ShopTables(spark, folder).reviews
     schema = SCHEMAS["reviews"]
     root = new_run_dir(spark, "format_round_trip")
-    rows = []
-    for fmt in ("parquet", "json", "csv"):
-        path = publish_version(reviews, f"{root}/{fmt}", fmt=fmt)
-        back = scan(spark, path, fmt, schema)
-        count = back.count()
-        equal = back.exceptAll(reviews).isEmpty() and reviews.exceptAll(back).isEmpty()
-        rows.append((fmt, count, equal))
+    def round_trip(fmt: str):
+        def run():
+            path = publish_version(reviews, f"{root}/{fmt}", fmt=fmt)
+            back = scan(spark, path, fmt, schema)
+            equal = back.exceptAll(reviews).isEmpty() and reviews.exceptAll(back).isEmpty()
+            return fmt, back.count(), equal
+        return run
+
+    rows = in_parallel([round_trip(fmt) for fmt in ("parquet", "json", "csv")])
     return spark.createDataFrame(rows, "format string, row_count bigint, equal boolean")
 
 
@@ -123,13 +129,15 @@ def write_clustered_tables(spark: SparkSession, folder: str, buckets: int = 8) -
     # run of consecutive days, so a day is written by one or a few tasks (one or a few
     # files per day) and a busy day is still split across tasks.
     logs = t.activity_logs.withColumn("log_date", utc_date(F.col("ts")))
-    write_clustered(logs.repartitionByRange("log_date", "ts"), f"{root}/activity_logs",
-                    partition_by=["log_date"])
-    write_clustered(t.orders.repartitionByRange("status", "order_id"), f"{root}/shop_orders",
-                    partition_by=["status"])
     suffix = root.rsplit("/", 1)[-1].replace("-", "_")
-    write_clustered(t.order_lines, f"{root}/order_lines", bucket_by=["order_id"], buckets=buckets,
-                    sort_by=["order_id", "product_id"], table=f"order_lines_by_order_{suffix}")
+    in_parallel([
+        lambda: write_clustered(logs.repartitionByRange("log_date", "ts"),
+                                f"{root}/activity_logs", partition_by=["log_date"]),
+        lambda: write_clustered(t.orders.repartitionByRange("status", "order_id"),
+                                f"{root}/shop_orders", partition_by=["status"]),
+        lambda: write_clustered(t.order_lines, f"{root}/order_lines", bucket_by=["order_id"],
+                                buckets=buckets, sort_by=["order_id", "product_id"],
+                                table=f"order_lines_by_order_{suffix}")])
     schema = T.StructType(SCHEMAS["activity_logs"].fields
                           + [T.StructField("log_date", T.DateType())])
     return spark.read.schema(schema).parquet(f"{root}/activity_logs")

@@ -10,6 +10,8 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from types import ModuleType
 
 from pyspark import cloudpickle
@@ -86,3 +88,14 @@ def ship_by_value(module: ModuleType) -> None:
     can equally be shipped with ``--py-files``.
     """
     cloudpickle.register_pickle_by_value(module)
+
+
+def in_parallel(tasks: Sequence[Callable[[], object]], max_workers: int = 8) -> list:
+    """Run independent Spark actions as concurrent jobs; results in task order.
+
+    Each task submits its own job, so small jobs share the executors instead of
+    waiting for one another. The first failure is raised after all tasks finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [future.result() for future in futures]

@@ -77,3 +77,12 @@ def test_materialize(spark, tmp_path):
     assert view.count() == 4 and spark.table("test_materialized_view").count() == 4
     table = files.materialize(spark.range(6), "test_materialized_table", "table", str(tmp_path / "t"))
     assert table.count() == 6 and spark.table("test_materialized_table").count() == 6
+
+
+def test_in_parallel_keeps_order_and_raises(spark):
+    from shoplens.session import in_parallel
+    counts = in_parallel([lambda n=n: spark.range(n).count() for n in (3, 1, 2)])
+    assert counts == [3, 1, 2]
+    broken = spark.range(3).select(F.raise_error(F.lit("boom")))
+    with pytest.raises(Exception):
+        in_parallel([lambda: spark.range(2).count(), lambda: broken.collect()])
