@@ -92,6 +92,7 @@ def format_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     reviews = ShopTables(spark, folder).reviews
     schema = SCHEMAS["reviews"]
     root = new_run_dir(spark, "format_round_trip")
+
     def round_trip(fmt: str):
         def run():
             path = publish_version(reviews, f"{root}/{fmt}", fmt=fmt)
