@@ -86,3 +86,24 @@ def test_hot_customer_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def _query_functions():
+    import inspect
+    found = []
+    for module in (analytics, reports, quality):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if (fn.__module__ == module.__name__ and params == ["spark", "folder"]
+                    and not name.startswith("_")):
+                found.append(fn)
+    return found
+
+
+@pytest.mark.parametrize("query", _query_functions(), ids=lambda f: f.__name__)
+def test_no_cartesian_or_nested_loop_join(spark, query):
+    df = query(spark, folder("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "BatchEvalPython" not in plan
