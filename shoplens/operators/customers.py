@@ -89,9 +89,14 @@ def order_count_per_customer(customers: DataFrame, orders: DataFrame) -> DataFra
                     F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("order_count")))
 
 
-def repeat_customers(orders: DataFrame, customers: DataFrame, more_than: int = 1) -> DataFrame:
+def repeat_customers(orders: DataFrame, customers: DataFrame | None = None,
+                     more_than: int = 1) -> DataFrame:
+    """Customer ids with more than ``more_than`` orders; with ``customers``, their names
+    too (null for an unknown customer)."""
     counts = (orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("order_count"))
               .filter(F.col("order_count") > more_than))
+    if customers is None:
+        return counts
     return (counts.join(_names(customers), "customer_id", "left")
             .select("customer_id", "name", "order_count"))
 

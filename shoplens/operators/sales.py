@@ -29,6 +29,12 @@ def shop_counts(orders: DataFrame, customers: DataFrame, activity_logs: DataFram
                 F.count(F.lit(1)).alias("value")))))
 
 
+def count_rows(df: DataFrame, where=None) -> DataFrame:
+    """One row, ``rows``: the rows of ``df`` matching ``where`` (all rows without it)."""
+    counted = F.count(F.lit(1)) if where is None else F.count_if(where)
+    return df.agg(counted.alias("rows"))
+
+
 def total_revenue(order_lines: DataFrame) -> DataFrame:
     return order_lines.agg(revenue_sum().alias("revenue"))
 

@@ -171,3 +171,10 @@ def test_pair_counts(spark, shop):
     categories = {r.category_id: r.pairs for r in
                   analytics.same_category_pair_counts(spark, folder).collect()}
     assert sum(categories.values()) == 12
+
+
+def test_count_rows_and_repeat_ids(shop):
+    _, t = shop
+    assert sales.count_rows(t.orders).first().rows == 10
+    assert sales.count_rows(t.orders, F.col("status") == "delivered").first().rows == 6
+    assert sorted(tuple(r) for r in customers.repeat_customers(t.orders).collect()) == [(1, 2), (3, 2)]
