@@ -151,13 +151,14 @@ def _apply(spark: SparkSession, batch: DataFrame, version: int, paths: dict[str,
 
 def run_order_totals(spark: SparkSession, changes_folder: str, orders: DataFrame,
                      order_lines: DataFrame, root: str, files_per_batch: int | None = None,
-                     available_now: bool = True, compact_every: int = 16) -> None:
+                     available_now: bool = True, compact_every: int = 16):
     """Process the change files in ``changes_folder`` into the tables under ``root``.
 
     With ``available_now`` the query processes every file present and stops; run it
     again (or without it, as a long-running query) to pick up new files. Results do
     not depend on how files are grouped into micro-batches (``files_per_batch``),
-    because every change is applied by seq against the per-line state.
+    because every change is applied by seq against the per-line state. Returns the
+    streaming query (already finished with ``available_now``).
     """
     initialise(orders, order_lines, root)
     reader = spark.readStream.schema(SCHEMAS["line_changes"])
@@ -172,6 +173,7 @@ def run_order_totals(spark: SparkSession, changes_folder: str, orders: DataFrame
     query = writer.start()
     if available_now:
         query.awaitTermination()
+    return query
 
 
 def current_totals(spark: SparkSession, root: str) -> DataFrame:
