@@ -16,8 +16,9 @@ def same(a, b):
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-@pytest.mark.parametrize("name,compact_every", [("sf0.001", 1), ("sf0.001", 16), ("odd", 4)])
-def test_order_totals_stream_restart_and_replay(spark, tmp_path, name, compact_every):
+@pytest.mark.parametrize("name,compact_every,per_batch",
+                         [("sf0.001", 1, 2), ("sf0.001", 16, 2), ("odd", 2, 12)])
+def test_order_totals_stream_restart_and_replay(spark, tmp_path, name, compact_every, per_batch):
     t = ShopTables(spark, folder(name))
     landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
     batches = sorted(r[0] for r in t.line_changes.select("batch_id").distinct().collect())
@@ -27,8 +28,8 @@ def test_order_totals_stream_restart_and_replay(spark, tmp_path, name, compact_e
                                   compact_every=compact_every)
     for batch_id in batches[2:] + batches[:1]:  # the first batch arrives a second time
         t.line_changes.filter(F.col("batch_id") == batch_id).write.mode("append").parquet(landing)
-    order_totals.run_order_totals(spark, landing, t.orders, t.order_lines, root, files_per_batch=2,
-                                  compact_every=compact_every)
+    order_totals.run_order_totals(spark, landing, t.orders, t.order_lines, root,
+                                  files_per_batch=per_batch, compact_every=compact_every)
     expected = changes.apply_line_changes(t.orders, t.order_lines, t.line_changes)
     assert same(order_totals.current_totals(spark, root), expected["totals"])
     assert same(order_totals.current_lines(spark, root), changes.live_lines(expected["state"]))
