@@ -16,17 +16,19 @@ from shoplens.schemas import AMOUNT
 
 def shop_counts(orders: DataFrame, customers: DataFrame, activity_logs: DataFrame,
                 country: str, delivered: str = "delivered") -> DataFrame:
-    """Headline counts as (measure, value) rows; each count is one scan with partial counts."""
-    def measure(name: str, value) -> DataFrame:
-        return value.select(F.lit(name).alias("measure"), F.col("value").cast("bigint"))
-
-    return (measure("orders", orders.agg(F.count(F.lit(1)).alias("value")))
-            .unionByName(measure("delivered_orders", orders.agg(
-                F.count_if(F.col("status") == delivered).alias("value"))))
-            .unionByName(measure("customers_in_calvene", customers.agg(
-                F.count_if(F.col("country") == country).alias("value"))))
-            .unionByName(measure("activity_logs", activity_logs.agg(
-                F.count(F.lit(1)).alias("value")))))
+    """Headline counts as (measure, value) rows; each table is scanned once, with partial
+    counts per executor."""
+    order_counts = orders.agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("status") == delivered).alias("delivered_orders")
+    ).selectExpr("stack(2, 'orders', orders, 'delivered_orders', delivered_orders) "
+                 "AS (measure, value)")
+    in_country = customers.agg(F.count_if(F.col("country") == country).alias("value")).select(
+        F.lit("customers_in_calvene").alias("measure"), "value")
+    logs = activity_logs.agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit("activity_logs").alias("measure"), "value")
+    return (order_counts.unionByName(in_country).unionByName(logs)
+            .select("measure", F.col("value").cast("bigint")))
 
 
 def count_rows(df: DataFrame, where=None) -> DataFrame:
