@@ -107,3 +107,24 @@ def test_no_cartesian_or_nested_loop_join(spark, query):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("query,pushed", [(analytics.user_timeline, "EqualTo(user_id,7)"),
+                                          (analytics.price_timeline, "EqualTo(product_id,3)")])
+def test_timeline_filters_reach_the_scan(spark, query, pushed):
+    plan = plan_of(query(spark, folder("sf0.001")))
+    assert any(pushed in p for p in re.findall(r"PushedFilters: \[[^\]]*\]", plan))
+
+
+def test_day_layout_prunes_partitions(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import jobs
+    logs = jobs.write_clustered_tables(spark, folder("sf0.001"))
+    day = logs.agg(F.min("log_date")).first()[0]
+    one_day = logs.filter(F.col("log_date") == F.lit(day))
+    plan = plan_of(one_day)
+    assert re.search(r"PartitionFilters: \[[^\]]*log_date", plan)
+    assert isinstance(day, dt.date) and one_day.count() > 0
