@@ -128,3 +128,16 @@ def test_day_layout_prunes_partitions(spark):
     plan = plan_of(one_day)
     assert re.search(r"PartitionFilters: \[[^\]]*log_date", plan)
     assert isinstance(day, dt.date) and one_day.count() > 0
+
+
+def test_bucketed_lines_aggregate_without_shuffle(spark, tmp_path):
+    from shoplens.plans import jobs
+    from shoplens.sources.shop import ShopTables
+    lines = ShopTables(spark, folder("sf0.001")).order_lines
+    jobs.write_clustered(lines, str(tmp_path / "lines"), bucket_by=["order_id"], buckets=4,
+                         sort_by=["order_id", "product_id"], table="test_bucketed_lines")
+    per_order = spark.table("test_bucketed_lines").groupBy("order_id").count()
+    per_order.collect()
+    plan = plan_of(per_order)
+    assert "Exchange hashpartitioning" not in plan.split("== Initial Plan ==")[0]
+    assert per_order.count() == lines.select("order_id").distinct().count()
