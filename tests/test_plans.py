@@ -107,6 +107,8 @@ def test_no_cartesian_or_nested_loop_join(spark, query):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+    # a full outer join cannot split a hot key on either side
+    assert "FullOuter" not in plan
 
 
 @pytest.mark.parametrize("query,pushed", [(analytics.user_timeline, "EqualTo(user_id,7)"),
