@@ -111,9 +111,9 @@ def ranked(df: DataFrame, order_by: Sequence[tuple[str, bool]], partition_by: Se
     With groups, rows are first counted per group (partial counts per executor). A
     group is hot when it holds more rows than an average partition (and at least
     ``min_hot_rows``); at most ``num_partitions`` groups can be, so their keys are a
-    list of bounded size. Other groups are numbered by an ordinary window (no group
-    is bigger than a partition); hot groups, and a ranking without groups, by range
-    partitioning (``ranked_by_ranges``).
+    list of bounded size. Other groups are numbered by an ordinary window (each is
+    smaller than an average partition or than ``min_hot_rows``); hot groups, and a
+    ranking without groups, by range partitioning (``ranked_by_ranges``).
     """
     if method not in _WINDOW_FUNCTIONS:
         raise ValueError(f"unknown ranking method {method!r}")
