@@ -61,3 +61,11 @@ def test_hot_groups_take_the_range_path(skewed):
                  num_partitions=3, min_hot_rows=0)
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" in plan and "Union" in plan
+
+
+def test_without_hot_groups_it_is_one_window(skewed):
+    got = ranked(skewed, [("v", False)], partition_by=["grp"], method="rank", out="r",
+                 num_partitions=3)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Union" not in plan and "MapInPandas" not in plan
+    assert "LogicalRDD" not in plan
