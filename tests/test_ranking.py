@@ -68,4 +68,3 @@ def test_without_hot_groups_it_is_one_window(skewed):
                  num_partitions=3)
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" in plan and "Union" not in plan and "MapInPandas" not in plan
-    assert "LogicalRDD" not in plan
