@@ -167,7 +167,8 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str
     sizes = candidates.groupBy("root").agg(F.count("*").alias("members"))
     members = (candidates.join(sizes, "root").withColumn("n", n).withColumn("own", own)
                .select(F.col("node").alias("id"), "root", pairs.alias("blocks")))
-    sets = (texts.join(members, "id").select("id", "text", "root", "blocks")
+    # A merge join at every size: the members are too many to send to each executor.
+    sets = (texts.join(members.hint("merge"), "id").select("id", "text", "root", "blocks")
             .mapInArrow(_sets(words), "id long, root long, blocks array<struct<i:long,j:long>>, shingles binary"))
     links = (sets.select("id", "root", "shingles", F.explode("blocks").alias("pair"))
              .groupBy("root", "pair").applyInArrow(_compare(percent), "a long, b long"))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import near_copies, packing, repeats
+from shoplens.llm import near_copies, packing, repeats, secrets, shards, urls
+from shoplens.session import new_run_dir
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -35,3 +36,39 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return kept.select("doc_id", "n_words", removed.alias("n_removed"),
                        F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in each document: counts and places of known forms, and all places."""
+    found = secrets.find_secrets(_read(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.concat_ws(",", F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+    base = F.filter("secrets", lambda s: s["kind"] != "entropy")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+# Hosts and starts of paths, as a site owner lists them.
+URL_RULES = """VALUES ('allow', 'com/'), ('block', 'example.com/en/'), ('allow', 'www.example.com/en/'),
+                      ('block', 'net/es/'), ('block', 'net/fr/') AS rules(verdict, rule)"""
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by the longest rule that fits its URL."""
+    pages = _read(spark, folder, "pages").select("page_id", "url")
+    judged = urls.judge_urls(pages, spark.sql(f"SELECT * FROM {URL_RULES}"))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of near equal size, through a stored slot map."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _read(spark, folder, "documents").select(
+        F.col("doc_id").alias("key"), (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"))
+    slot_map = shards.store_map(shards.balanced_map(shards.slot_sizes(docs), 40),
+                                new_run_dir(spark, "slot_map"), version=1)
+    return shards.assign_shards(docs, slot_map).select(
+        F.col("key").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+        F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
