@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import near_copies, packing, repeats, secrets, shards, urls
+from shoplens.llm import archives, near_copies, packing, repeats, secrets, shards, urls
 from shoplens.session import new_run_dir
 
 
@@ -72,3 +72,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shards.assign_shards(docs, slot_map).select(
         F.col("key").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back: one row per record."""
+    records = archives.read_archives(archives.write_archives(_read(spark, folder, "pages")))
+    number = lambda name: F.regexp_extract(name, r"(-?\d+)$", 1).cast("long")
+    return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          number("refers_to").alias("refers_to"))
