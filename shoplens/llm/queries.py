@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import archives, near_copies, packing, repeats, secrets, shards, urls
+from shoplens.llm import archives, fingerprints, near_copies, packing, repeats, secrets, shards, urls
 from shoplens.session import new_run_dir
 
 
@@ -80,3 +80,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     number = lambda name: F.regexp_extract(name, r"(-?\d+)$", 1).cast("long")
     return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           number("refers_to").alias("refers_to"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and how it changes when the last third is replaced.
+
+    The replacement is the start of the next document in descending order of id.
+    """
+    docs = _read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = fingerprints.with_next(fingerprints.with_fingerprints(docs), ["text", "fingerprint"])
+    n = F.char_length("text")
+    third = F.floor(n / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third))
+    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("text"))
+    rows = fingerprints.with_fingerprints(rows, out="edited_fingerprint")
+    alike = lambda other: fingerprints.fingerprint_likeness("fingerprint", other)
+    return rows.select("doc_id", "n_chars", F.sha2("text", 256).alias("edited_sha256"),
+                       F.lower(F.hex("fingerprint")).alias("fingerprint"),
+                       F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
+                       alike("edited_fingerprint").alias("near_edited"), alike("next_fingerprint").alias("near_next"))

@@ -112,15 +112,21 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray,
     ``fold_case`` gives A-Z the values of a-z. Bytes are taken in slices, so memory does
     not grow with the batch, only with its longest span.
     """
-    values = FOLDED_VALUES if fold_case else BYTE_VALUES
+    return span_hashes_of(data, start, end, FOLDED_VALUES if fold_case else BYTE_VALUES)
+
+
+def span_hashes_of(items: np.ndarray, start: np.ndarray, end: np.ndarray,
+                   values: np.ndarray | None = None) -> np.ndarray:
+    """The same for spans of any 64-bit items, or of small ones that ``values`` maps."""
     out = np.empty(len(start), np.uint64)
     i = 0
     while i < len(start):
         j = max(i + 1, int(np.searchsorted(end, start[i] + _SLICE, "right")))
         low, high = int(start[i]), int(end[j - 1])
+        part = items[low:high] if values is None else values[items[low:high]]
         up, down = powers(high - low + 1)
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(values[data[low:high]] * up[:high - low], out=sums[1:])
+        np.cumsum(part * up[:high - low], out=sums[1:])
         out[i:j] = (sums[end[i:j] - low] - sums[start[i:j] - low]) * down[start[i:j] - low]
         i = j
     return mixed(out + (end - start).astype(np.uint64))
