@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import archives, fingerprints, near_copies, packing, repeats, secrets, shards, urls
+from shoplens.llm import archives, fingerprints, near_copies, packing, repeats, secrets, shards, toxicity, urls
 from shoplens.session import new_run_dir
 
 
@@ -99,3 +99,15 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
                        F.lower(F.hex("fingerprint")).alias("fingerprint"),
                        F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
                        alike("edited_fingerprint").alias("near_edited"), alike("next_fingerprint").alias("near_next"))
+
+
+def label_grades(labels: DataFrame) -> DataFrame:
+    """Severity grades of labelled texts: 0 clean, 1 toxic, 2 toxic and of poor quality."""
+    return labels.select("doc_id", F.when(F.col("toxic") == 0, 0).otherwise(
+        F.when(F.col("quality") == 0, 2).otherwise(1)).alias("grade"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected severity of toxic language in each document."""
+    docs = _read(spark, folder, "documents")
+    return toxicity.severity(docs, toxicity.fit_severity(docs, label_grades(_read(spark, folder, "labels"))))

@@ -88,12 +88,13 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0]:at[-1]], at - at[0]
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, is_word: np.ndarray = IS_WORD) -> Words:
+    """The words of each text; ``is_word`` tells for each byte whether words may hold it."""
     data, offsets = utf8(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, none, none, np.zeros(len(offsets), np.int64))
-    inside = IS_WORD[data]
+    inside = is_word[data]
     before = np.empty_like(inside)
     before[1:] = inside[:-1]
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
