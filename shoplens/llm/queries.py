@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import archives, fingerprints, near_copies, packing, repeats, secrets, shards, toxicity, urls
+from shoplens.llm import (
+    archives, decontamination, fingerprints, near_copies, packing, repeats, secrets, shards, toxicity, urls,
+)
 from shoplens.session import new_run_dir
 
 
@@ -109,5 +111,12 @@ def label_grades(labels: DataFrame) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The expected severity of toxic language in each document."""
-    docs = _read(spark, folder, "documents")
-    return toxicity.severity(docs, toxicity.fit_severity(docs, label_grades(_read(spark, folder, "labels"))))
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_severity(docs, label_grades(_read(spark, folder, "labels")))
+    return toxicity.with_severity(docs, model).select("doc_id", "severity", "toxic")
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document that contains an item of the benchmark, with the item."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.with_leaks(docs, _read(spark, folder, "benchmark")).select("doc_id", F.inline("leaks"))

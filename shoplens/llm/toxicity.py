@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import small_batches, split_words
+from shoplens.llm.words import by_small_batches, small_batches, split_words
 
 BEGINNINGS = (4, 6, 8, 10)
 TRAINING_ROWS = 20_000
@@ -195,24 +195,24 @@ def fit_severity(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", tex
     return SeverityModel(features, weights, thresholds)
 
 
-def severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id", text_col: str = "text",
-             toxic_from: float = TOXIC_FROM) -> DataFrame:
-    """The expected grade of every text.
+def with_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text",
+                  toxic_from: float = TOXIC_FROM) -> DataFrame:
+    """Add the expected grade of every text as ``severity``, and ``toxic``.
 
-    Returns ``id_col``, ``severity`` (the sum of the probabilities of reaching each grade)
-    and ``toxic`` (whether grade 1 or more has at least the probability
-    ``toxic_from``). Null and empty texts have
-    no features. Rows are repeated as they come; other columns are left out.
+    The expected grade is the sum of the probabilities of reaching each grade from 1 on. A
+    text is toxic if that of reaching grade 1 is at least ``toxic_from``. Null and empty
+    texts have no features. All rows and columns stay, but for columns of those two names.
     """
-    kind = dict(docs.dtypes)[id_col]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        match = _matching(model.features)
-        for batch in small_batches(batches, "text"):
-            owner, place, value = _feature_values(batch.column(1), match)
-            reached = model.reached(np.bincount(owner, model.weights[place] * value, len(batch)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(reached.sum(axis=1)), pa.array(reached[:, 0] >= toxic_from)],
-                                             names=["id", "severity", "toxic"])
-
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(score, f"id {kind}, severity double, toxic boolean").withColumnRenamed("id", id_col))
+    def score(texts: pa.Array) -> pa.Array:
+        owner, place, value = _feature_values(texts, _matching(model.features))
+        reached = model.reached(np.bincount(owner, model.weights[place] * value, len(texts)))
+        return pa.StructArray.from_arrays([pa.array(reached.sum(axis=1)), pa.array(reached[:, 0] >= toxic_from)],
+                                          names=["severity", "toxic"])
+
+    @F.arrow_udf("struct<severity:double,toxic:boolean>")
+    def graded(texts: pa.Array) -> pa.Array:
+        return by_small_batches(texts, score)
+
+    rest = docs.drop("severity", "toxic") if text_col not in ("severity", "toxic") else docs
+    return (rest.withColumn("_graded", graded(F.col(text_col)))
+            .withColumns({"severity": F.col("_graded.severity"), "toxic": F.col("_graded.toxic")}).drop("_graded"))

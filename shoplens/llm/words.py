@@ -161,3 +161,10 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str,
             j = max(i + 1, int(np.searchsorted(total, floor + limit, "right")))
             yield batch.slice(i, j - i)
             i = j
+
+
+def by_small_batches(texts: pa.Array, function, limit: int = BATCH_BYTES) -> pa.Array:
+    """Apply ``function`` to a text column piece by piece, to bound its memory."""
+    column = pa.RecordBatch.from_arrays([texts], names=["text"])
+    done = [function(b.column(0)) for b in small_batches(iter([column]), "text", limit)]
+    return pa.concat_arrays(done) if done else function(texts)
