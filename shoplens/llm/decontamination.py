@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.toxicity import LETTERS
-from shoplens.llm.words import by_small_batches, small_batches, split_words
+from shoplens.llm.words import by_small_batches, letter_words, small_batches
 
 # A passage is two halves; each half also begins with its predecessor's second half.
 HALF = 20
@@ -59,8 +58,8 @@ def _items(benchmark: DataFrame, id_col: str, text_col: str, answer_col: str | N
     table = rows.dropna(subset=["id", "text"]).distinct().limit(MAX_ITEMS + 1).toArrow()
     if len(table) > MAX_ITEMS:
         raise ValueError(f"more than {MAX_ITEMS} benchmark items: search them in several runs")
-    texts, answers = (split_words(table.column(c), LETTERS) for c in ("text", "answer"))
-    hashes, answer_hashes = texts.hashes(fold_case=True), answers.hashes(fold_case=True)
+    texts, answers = (letter_words(table.column(c).combine_chunks()) for c in ("text", "answer"))
+    hashes, answer_hashes = texts.hashes(), answers.hashes()
     out = []
     for i, number in enumerate(table.column("id").to_pylist()):
         words = hashes[texts.first[i]:texts.first[i + 1]]
@@ -78,8 +77,8 @@ def _halves(texts: pa.Array, vocabulary: np.ndarray):
     Returns all word hashes, each text's first half, each text's first word, and of the
     words in the vocabulary their place there and their half.
     """
-    words = split_words(texts, LETTERS)
-    hashes = words.hashes(fold_case=True)
+    words = letter_words(texts)
+    hashes = words.hashes()
     n = np.diff(words.first)
     first_half = np.concatenate([[0], np.cumsum(-(-n // HALF))])
     owner = np.repeat(np.arange(len(n)), n)

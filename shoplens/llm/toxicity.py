@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import by_small_batches, small_batches, split_words
+from shoplens.llm.words import by_small_batches, letter_words, small_batches
 
 BEGINNINGS = (4, 6, 8, 10)
 TRAINING_ROWS = 20_000
@@ -27,17 +27,6 @@ LEAST_TEXTS = 4
 TOXIC_FROM = 0.3
 
 
-def _letter_bytes() -> np.ndarray:
-    """ASCII letters and digits and all bytes of other characters."""
-    letters = np.zeros(256, bool)
-    for low, high in ((48, 57), (65, 90), (97, 122), (128, 255)):
-        letters[low:high + 1] = True
-    return letters
-
-
-LETTERS = _letter_bytes()
-
-
 class SeverityModel(NamedTuple):
     """``weights`` of the ``features`` (sorted hashes) and the rising ``thresholds``."""
 
@@ -56,13 +45,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word and word beginning, and the text that each is from."""
-    words = split_words(texts, LETTERS)
+    words = letter_words(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    hashes, owners = [words.hashes(fold_case=True)], [owner]
+    hashes, owners = [words.hashes()], [owner]
     for n in BEGINNINGS:
         longer = words.end - words.start > n
         cut = words._replace(start=words.start[longer], end=words.start[longer] + n)
-        hashes.append(cut.hashes(fold_case=True) ^ np.uint64(n))
+        hashes.append(cut.hashes() ^ np.uint64(n))
         owners.append(owner[longer])
     return np.concatenate(hashes), np.concatenate(owners)
 

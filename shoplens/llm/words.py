@@ -61,6 +61,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _letter_bytes() -> np.ndarray:
+    """ASCII letters and digits and all bytes of other characters."""
+    letters = np.zeros(256, bool)
+    for low, high in ((48, 57), (65, 90), (97, 122), (128, 255)):
+        letters[low:high + 1] = True
+    return letters
+
+
+LETTERS = _letter_bytes()
+
+
 class Words(NamedTuple):
     """The words of a batch of texts: byte ``start`` and ``end`` of each in ``data``;
     text i holds the words ``first[i]`` up to ``first[i + 1]``."""
@@ -88,6 +99,11 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0]:at[-1]], at - at[0]
 
 
+def letter_words(texts: pa.Array) -> Words:
+    """Runs of letters, digits and characters beyond ASCII, in lower case."""
+    return split_words(pc.utf8_lower(texts), LETTERS)
+
+
 def split_words(texts: pa.Array, is_word: np.ndarray = IS_WORD) -> Words:
     """The words of each text; ``is_word`` tells for each byte whether words may hold it."""
     data, offsets = utf8(texts)
