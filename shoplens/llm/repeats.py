@@ -136,10 +136,10 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
     Returns per document: ``id_col``, ``n_words``, ``spans`` (the removed intervals of words,
     as long as possible) and ``kept_text`` (the other words joined by one space). A null text
     has no words. Repeated rows repeat each other's windows; other columns are left out.
-    Documents are dealt into ``blocks`` by id, 4 times the session's shuffle partitions
+    Documents are dealt into ``blocks`` by id, as many as the session's shuffle partitions
     unless given; one block's texts must fit in a task's memory.
     """
-    n = blocks or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id", F.substring("text", 1, 64)), F.lit(n)))
     kind = dict(texts.dtypes)["id"]
