@@ -9,15 +9,13 @@ a hash of its parts. The fingerprint is a sketch of the set of names.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import BYTE_VALUES, mixed, small_batches, span_hashes_of, utf8
+from shoplens.llm.words import BYTE_VALUES, by_small_batches, mixed, span_hashes_of, utf8
 
 LEVELS = 4
 # Names of this level and higher ones enter the fingerprint: phrases of about ten bytes on.
@@ -103,24 +101,10 @@ def _binary(values: np.ndarray) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(REGISTERS), len(values), [None, pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
 
 
-def _append(text_at: int, names: list[str]):
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            yield pa.RecordBatch.from_arrays([*batch.columns, _binary(fingerprints(batch.column(text_at)))], names=names)
-    return add
-
-
-def with_fingerprints(docs: DataFrame, text_col: str = "text", out: str = "fingerprint") -> DataFrame:
-    """Add the binary fingerprint of each text, replacing a column of that name.
-
-    Equal texts have equal fingerprints; a null text counts as empty. All rows stay.
-    """
-    rest = [c for c in docs.columns if c not in (out, text_col)]
-    rows = docs.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(rest)], F.col(text_col).alias("text"))
-    kinds = ", ".join(f"`{n}` {t}" for n, t in rows.dtypes)
-    found = rows.mapInArrow(_append(len(rest), [*rows.columns, "found"]), f"{kinds}, found binary")
-    names = {c: f"c{i}" for i, c in enumerate(rest)} | {text_col: "text"}
-    return found.select(*[F.col(names[c]).alias(c) for c in docs.columns if c in names], F.col("found").alias(out))
+@F.arrow_udf("binary")
+def text_fingerprint(texts: pa.Array) -> pa.Array:
+    """The fingerprint of each text as binary; equal texts have equal ones, null counts as empty."""
+    return by_small_batches(texts, lambda part: _binary(fingerprints(part)))
 
 
 @F.pandas_udf("double")

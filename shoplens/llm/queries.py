@@ -90,12 +90,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     The replacement is the start of the next document in descending order of id.
     """
     docs = _read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = fingerprints.with_next(fingerprints.with_fingerprints(docs), ["text", "fingerprint"])
+    docs = docs.withColumn("fingerprint", fingerprints.text_fingerprint("text"))
+    rows = fingerprints.with_next(docs, ["text", "fingerprint"])
     n = F.char_length("text")
     third = F.floor(n / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third))
     rows = rows.select("doc_id", n.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("text"))
-    rows = fingerprints.with_fingerprints(rows, out="edited_fingerprint")
+    rows = rows.withColumn("edited_fingerprint", fingerprints.text_fingerprint("text"))
     alike = lambda other: fingerprints.fingerprint_likeness("fingerprint", other)
     return rows.select("doc_id", "n_chars", F.sha2("text", 256).alias("edited_sha256"),
                        F.lower(F.hex("fingerprint")).alias("fingerprint"),
