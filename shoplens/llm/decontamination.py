@@ -41,6 +41,7 @@ class Item(NamedTuple):
     words: np.ndarray
     bits: dict[int, int]
     answer: frozenset[int]
+    telling: frozenset[int] = frozenset()
 
 
 class Space(NamedTuple):
@@ -198,10 +199,10 @@ def common_words(item: Item, words: list[int]) -> int:
 def _leak(item: Item, words: list[int]) -> float:
     """The share of the item found in order, if that makes a copy or a paraphrase; else 0."""
     share = common_words(item, words) / len(item.words)
-    if share >= COPY:
-        return share
-    there = len(item.answer.intersection(words)) / max(1, len(item.answer))
-    return share if share >= PARAPHRASE and item.answer and there >= ANSWER else 0.0
+    if share >= COPY or share < PARAPHRASE:
+        return share if share >= COPY else 0.0
+    there = lambda wanted: len(wanted.intersection(words)) / max(1, len(wanted))
+    return share if there(item.answer) >= ANSWER and there(item.telling) >= PARAPHRASE else 0.0
 
 
 LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("common", pa.float64()), ("cosine", pa.float64())]))
@@ -241,6 +242,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
         return docs.withColumn("leaks", F.array().cast(kind))
     space = latent_space(docs.select(F.coalesce(text_col, F.lit("")).alias("text")), items)
 
+    items = [i._replace(telling=frozenset(i.words[np.isin(i.words, space.words)].tolist())) for i in items]
+
     @F.arrow_udf(kind)
     def search(texts: pa.Array) -> pa.Array:
         return by_small_batches(texts, lambda part: _search(part, space, items, cosine))

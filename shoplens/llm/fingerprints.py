@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.words import BYTE_VALUES, by_small_batches, mixed, span_hashes_of, utf8
 
@@ -101,13 +102,13 @@ def _binary(values: np.ndarray) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(REGISTERS), len(values), [None, pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def text_fingerprint(texts: pa.Array) -> pa.Array:
     """The fingerprint of each text as binary; equal texts have equal ones, null counts as empty."""
     return by_small_batches(texts, lambda part: _binary(fingerprints(part)))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def fingerprint_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """The likeness of two columns of fingerprints, 0 to 1; 0 where either is null."""
     none = a.isna() | b.isna()
