@@ -135,4 +135,4 @@ def pair_counts(df: DataFrame, key: str, member: str) -> DataFrame:
     members = (df.filter(F.col(key).isNotNull()).groupBy(key)
                .agg(F.count_distinct(member).alias("members")))
     return members.select(key, "members",
-                          (F.col("members") * (F.col("members") - 1) / 2).cast("bigint").alias("pairs"))
+                          F.expr("members * (members - 1) div 2").alias("pairs"))

@@ -117,7 +117,7 @@ def product_profiles(products: DataFrame, categories: DataFrame, price_history:
 
 
 def profiles_as_json(profiles: DataFrame) -> DataFrame:
-    """Each profile as one JSON document (``product_id``, ``profile``), nulls and accents kept."""
+    """Each profile as one JSON document (``product_id``, ``document``), nulls and accents kept."""
     body = F.to_json(F.struct(*[F.col(c) for c in profiles.columns]),
-                     {"ignoreNullFields": "false"})
-    return profiles.select("product_id", body.alias("profile"))
+                     {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return profiles.select("product_id", body.alias("document"))

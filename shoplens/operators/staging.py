@@ -17,7 +17,7 @@ from shoplens.operators.quality import REPORT_MODEL_TESTS, model_tests
 from shoplens.operators.reports import assemble_report, product_sales
 from shoplens.session import in_parallel
 from shoplens.sources.documents import flatten_documents
-from shoplens.sources.files import publish_version, register_table
+from shoplens.sources.files import publish_version, register_partitioned, register_table
 
 
 def load_counted(df: DataFrame, root: str, table: str | None = None,
@@ -30,7 +30,9 @@ def load_counted(df: DataFrame, root: str, table: str | None = None,
     observed = Observation(f"load-{abs(hash(root))}")
     path = publish_version(df.observe(observed, F.count(F.lit(1)).alias("rows")), root,
                            partition_by=partition_by)
-    if table:
+    if table and partition_by:
+        register_partitioned(spark, table, path)
+    elif table:
         register_table(spark, table, path)
     return path, int(observed.get["rows"])
 
@@ -61,22 +63,25 @@ def refresh_product_report(spark: SparkSession, order_lines: DataFrame, products
     """The daily refresh: stage both collections, rebuild the mart, run its nine tests.
 
     Targets live under ``root`` (``stage_reviews``, ``stage_activity``,
-    ``product_report``, ``report_tests``). The mart is swapped in only after it is
-    completely written; test failures are recorded, not fatal. Returns the mart as
-    written, the staged row counts and the test results.
+    ``product_report``, ``report_tests``). Each model is computed once and stored. The
+    new mart is written aside and tested, and becomes current as the last step: whatever
+    fails before, the previous mart stays. Failed tests are recorded, not fatal. Returns
+    the mart as written, the staged row counts and the test results.
     """
     # The two loads are independent, so they run as concurrent jobs.
     (staged_reviews, review_rows), (staged_activity, activity_rows) = in_parallel([
         lambda: stage_reviews(reviews, f"{root}/stage_reviews"),
         lambda: stage_activity(activity_logs, f"{root}/stage_activity")])
-    sales = product_sales(order_lines, products, categories)
-    scores = review_summary(staged_reviews)
-    views = views_from_staged(staged_activity)
-    mart = assemble_report(sales, scores, views)
-    mart_path = publish_version(mart, f"{root}/product_report")
-    published = spark.read.schema(mart.schema).parquet(mart_path)
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(publish_version(df, f"{root}/{name}"))
+
+    sales, scores, views = in_parallel([
+        lambda: stored(product_sales(order_lines, products, categories), "models/sales"),
+        lambda: stored(review_summary(staged_reviews), "models/reviews"),
+        lambda: stored(views_from_staged(staged_activity), "models/views")])
+    candidate = stored(assemble_report(sales, scores, views), "models/product_report")
     tests = model_tests({"stg_sales": sales, "stg_reviews": scores, "stg_views": views,
-                         "product_report": published}, REPORT_MODEL_TESTS)
+                         "product_report": candidate}, REPORT_MODEL_TESTS)
     tests_path = publish_version(tests, f"{root}/report_tests")
-    return {"mart": published, "review_rows": review_rows, "activity_rows": activity_rows,
+    return {"mart": stored(candidate, "product_report"), "review_rows": review_rows, "activity_rows": activity_rows,
             "tests": spark.read.parquet(tests_path)}

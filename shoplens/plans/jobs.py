@@ -245,3 +245,19 @@ SELECT l.line_id,
         OR l.quantity <= 0 OR l.unit_price <= 0) AS quarantined
 FROM order_lines l
 """
+
+
+def product_profile_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Export every product profile as JSON lines for a document store; return them as written."""
+    t = ShopTables(spark, folder)
+    profiles = report_ops.product_profiles(t.products, t.categories, t.price_history, t.reviews)
+    path = new_run_dir(spark, "product_profile_json") + "/documents"
+    report_ops.profiles_as_json(profiles).select("document").write.text(path)
+    return spark.read.text(path).select(
+        F.get_json_object("value", "$.product_id").cast("bigint").alias("product_id"), F.col("value").alias("document"))
+
+
+def read_stored_report(spark: SparkSession, root: str, category: str) -> DataFrame:
+    """One category of the report that the refresh into ``root`` last stored, highest revenue first."""
+    mart = read_current(spark, f"{root}/product_report")
+    return mart.filter(F.col("category") == category).orderBy(F.desc("revenue"), "product_id")

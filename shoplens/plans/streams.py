@@ -10,12 +10,13 @@ from shoplens.sources.shop import ShopTables
 
 
 def stream_stage_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the activity log file of ``folder`` as a stream, then restart the stream
-    (which finds nothing new) and return the staged rows."""
+    """Stage the activity logs of ``folder``, one file or many, as a stream, then restart the
+    stream (which finds nothing new) and return the staged rows."""
     root = new_run_dir(spark, "stream_stage_activity")
+    # As a pattern the path may name a file as well as a folder of files.
+    table = f"{folder}/activity_logs.parque[t]"
     for _ in range(2):
-        stage_activity.run_stage_activity(spark, folder, f"{root}/staged", f"{root}/_checkpoint",
-                                          file_glob="activity_logs.parquet")
+        stage_activity.run_stage_activity(spark, table, f"{root}/staged", f"{root}/_checkpoint")
     return stage_activity.staged(spark, f"{root}/staged")
 
 

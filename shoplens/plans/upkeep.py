@@ -146,12 +146,14 @@ FROM shop_orders o
 
 
 def apply_line_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every line change at once; write the next line state and order totals."""
+    """Apply every line change at once; write the next line table, the change state (which
+    keeps the last change of each line, deleted ones included) and the order totals."""
     t = ShopTables(spark, folder)
     result = changes.apply_line_changes(t.orders, t.order_lines, t.line_changes)
     root = new_run_dir(spark, "apply_line_changes")
-    publish_version(result["state"], f"{root}/order_lines")
-    return _written(result["totals"], f"{root}/order_totals")
+    state = _written(result["state"], f"{root}/line_state")
+    lines = _written(changes.live_lines(state).select(*t.order_lines.columns), f"{root}/order_lines")
+    return _written(changes.order_totals(t.orders, lines), f"{root}/order_totals")
 
 
 APPLY_LINE_CHANGES_SQL = """

@@ -33,6 +33,13 @@ DOCUMENT_RULES = {
 }
 
 
+# A date with an optional time of day and offset; the text of a decimal number.
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?$"
+# The declared type of a price; a document with a larger one is set aside.
+PRICE = T.DecimalType(10, 2)
+
+
 def _path(field: str, *keys: str) -> str:
     return "$." + field + "".join(f"['{k}']" for k in keys)
 
@@ -50,7 +57,8 @@ def _date_text(v: Column, field: str) -> Column:
 
 
 def _date_value(v: Column, field: str) -> Column:
-    return _date_text(v, field).try_cast(T.TimestampType())
+    text = _date_text(v, field)
+    return F.when(text.rlike(ISO_DATE), text.try_cast(T.TimestampType()))
 
 
 def _decimal_value(v: Column, field: str, dtype: T.DecimalType = T.DecimalType(38, 18)) -> Column:
@@ -72,7 +80,7 @@ def _kind_ok(v: Column, field: str, kind: str) -> Column:
     if kind == "date":
         return (k == DATE_KIND) & _date_value(v, field).isNotNull()
     if kind == "decimal":
-        return (k == DECIMAL_KIND) & _decimal_value(v, field).isNotNull()
+        return (k == DECIMAL_KIND) & _get(v, field, "string", "$numberDecimal").rlike(DECIMAL_TEXT)
     raise ValueError(kind)
 
 
@@ -81,6 +89,9 @@ def _failures(v: Column, rules) -> Column:
     for field, kind, required in rules:
         present = _get(v, field, "variant").isNotNull()
         ok = F.coalesce(_kind_ok(v, field, kind), F.lit(False))
+        if kind == "decimal":
+            too_large = ok & _decimal_value(v, field, PRICE).isNull()
+            checks.append(F.when(too_large, F.lit(f"{field} does not fit {PRICE.simpleString()}")))
         if required:
             checks.append(F.when(~present, F.lit(f"{field} missing"))
                           .when(~ok, F.lit(f"{field} is not {kind}")))
@@ -90,7 +101,13 @@ def _failures(v: Column, rules) -> Column:
 
 
 def with_variant(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("_doc", F.try_parse_json("body"))
+    """Add the parsed body as ``_doc``: null unless it is one JSON value and nothing else.
+
+    The parser stops after the first value, so the body is read as the only item of a list.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return raw.withColumn("_doc", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
 
 
 def validation_columns(collection: Column, v: Column) -> tuple[Column, Column]:
@@ -142,7 +159,7 @@ def decode_price_history(parsed: DataFrame) -> DataFrame:
     v = F.col("_doc")
     return parsed.select(
         _get(v, "product_id", "bigint").alias("product_id"),
-        _decimal_value(v, "price", T.DecimalType(10, 2)).alias("price"),
+        _decimal_value(v, "price", PRICE).alias("price"),
         _date_value(v, "changed_at").alias("changed_at"))
 
 

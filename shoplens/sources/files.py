@@ -151,6 +151,14 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
         spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
 
 
+def register_partitioned(spark: SparkSession, name: str, path: str) -> None:
+    """Point catalog view ``name`` at a partitioned Parquet table in one step.
+
+    A view finds the partitions of ``path`` by itself; a table would keep its old list.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+
+
 def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str | None = None,
                   partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` into a new committed version, then expose it (and table ``name``).
@@ -159,7 +167,9 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str | Non
     at any step keeps the previous contents readable and unchanged.
     """
     path = publish_version(df, root, partition_by=partition_by)
-    if name:
+    if name and partition_by:
+        register_partitioned(spark, name, path)
+    elif name:
         register_table(spark, name, path)
     return spark.read.schema(df.schema).parquet(path) if not partition_by else \
         spark.read.parquet(path)

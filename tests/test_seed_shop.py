@@ -137,7 +137,7 @@ def test_null_aware_never_ordered(spark, shop):
 def test_profiles_as_json(spark, shop):
     folder, _ = shop
     import json
-    docs = {r.product_id: json.loads(r.profile) for r in reports_ops.profiles_as_json(
+    docs = {r.product_id: json.loads(r.document) for r in reports_ops.profiles_as_json(
         reports.product_profile_lookup(spark, folder, [2])).collect()}
     assert docs[2]["price_history"] == [] and docs[2]["avg_rating"] is None
 
