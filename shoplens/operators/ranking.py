@@ -1,42 +1,30 @@
-"""Ranks and row numbers that never put a whole hot group, or the whole table, in one task.
-
-``Window.orderBy`` without ``partitionBy`` runs in a single task, and a window
-partitioned by a hot key (one customer with a third of the orders) runs that key in
-one task too. ``ranked`` counts rows per group first and sends only hot groups (more
-rows than an average partition) down the range path; other groups use an ordinary
-window. The range path (``ranked_by_ranges``):
-
-1. range-partitions the rows on (group keys, sort keys), so a hot group is spread
-   over several partitions while equal sort keys stay together;
-2. numbers rows inside each partition in one streaming pass over the sorted rows
-   (``monotonically_increasing_id`` for a plain row number, otherwise an Arrow
-   batch pass with ``mapInPandas``);
-3. adds to each partition's first group the counts of that group in earlier
-   partitions. Only a partition's first group can continue from an earlier
-   partition, so the offset table has at most one row per partition: it is
-   broadcast under that proven bound.
-
-The numbered rows are checkpointed to the shared checkpoint folder before the
-offsets are computed, so both read one fixed partitioning.
+"""Ranks and row numbers that never put a whole group, or the whole table, in one task.
+
+An ordinary window runs each group in one task, and a ranking without groups in a single
+one. ``ranked`` splits the work at every size in the same way:
+
+1. Rows are range-partitioned on the group and sort keys, so a large group is spread over
+   several ranges, and written to the shared folder with the number of their range.
+2. A window within each range and group adds up what comes before a row there.
+3. What earlier ranges hold of the same group is added. Only the first group of a range can
+   have begun in an earlier one, so these sums are at most one row per range: a broadcast
+   with a proven bound.
+
+``rank`` and ``dense_rank`` are worked out on the distinct sort values with their number of
+rows, then joined to the rows, so a value that many rows share is one row in these steps.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shoplens.session import ensure_checkpoint_dir, ship_by_value
+from shoplens.session import new_run_dir
 
-_PID, _RN, _RANK, _DENSE = "_rk_pid", "_rk_rn", "_rk_rank", "_rk_dense"
-
-ship_by_value(sys.modules[__name__])
+_RANGE, _ROWS, _BEFORE = "_rk_range", "_rk_rows", "_rk_before"
+METHODS = ("rank", "row_number", "dense_rank")
 
 
 def _sort_expr(name: str, ascending: bool) -> Column:
@@ -44,156 +32,56 @@ def _sort_expr(name: str, ascending: bool) -> Column:
     return F.col(name).asc_nulls_first() if ascending else F.col(name).desc_nulls_last()
 
 
-def _changed(pdf: pd.DataFrame, columns: Sequence[str], previous: tuple | None) -> np.ndarray:
-    """True where a row's values differ from the row before (null equals null)."""
-    n = len(pdf)
-    out = np.zeros(n, dtype=bool)
-    for i, name in enumerate(columns):
-        s = pdf[name]
-        before = s.shift(1)
-        if n:
-            before.iloc[0] = previous[i] if previous is not None else None
-        same = (s == before) | (s.isna() & before.isna())
-        out |= ~same.to_numpy(dtype=bool)
-    if n and previous is None:
-        out[0] = True
-    return out
-
-
-def _local_numbering(group_cols: Sequence[str], order_cols: Sequence[str]):
-    def number(batches):
-        pid = TaskContext.get().partitionId()
-        last_group = last_key = None
-        last_rn = last_rank = last_dense = 0
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            idx = np.arange(n)
-            new_group = _changed(pdf, group_cols, last_group) if group_cols else np.zeros(n, bool)
-            if not group_cols and last_group is None:
-                new_group[0] = True
-            new_key = new_group | _changed(pdf, order_cols, last_key)
-            continues = not new_group[0]
-            gstart = np.maximum.accumulate(np.where(new_group, idx, 0))
-            rn = idx - gstart + 1 + np.where((gstart == 0) & continues, last_rn, 0)
-            kstart = np.maximum.accumulate(np.where(new_key, idx, 0))
-            key_continues = not new_key[0]
-            rank = np.where((kstart == 0) & key_continues, last_rank, rn[kstart])
-            dense_steps = np.cumsum(new_key)
-            dense = dense_steps - dense_steps[gstart] + 1
-            dense = dense + np.where((gstart == 0) & continues,
-                                     last_dense - (0 if new_key[0] else 1), 0)
-            out = pdf.assign(**{_PID: np.int32(pid), _RN: rn.astype("int64"),
-                                _RANK: rank.astype("int64"), _DENSE: dense.astype("int64")})
-            last_group = tuple(pdf[c].iloc[-1] for c in group_cols) if group_cols else ()
-            last_key = tuple(pdf[c].iloc[-1] for c in order_cols)
-            last_rn, last_rank, last_dense = int(rn[-1]), int(rank[-1]), int(dense[-1])
-            yield out
-    return number
-
-
-# A group smaller than this is sorted by one task without trouble, whatever its share.
-MIN_HOT_ROWS = 100_000
-
-_WINDOW_FUNCTIONS = {"rank": F.rank, "row_number": F.row_number, "dense_rank": F.dense_rank}
+def _join_on(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on equal keys, null matching null; the other side's keys are left out."""
+    names = {c: f"_rk_key{i}" for i, c in enumerate(keys)}
+    other = other.withColumnsRenamed(names)
+    match = F.lit(True)
+    for key, renamed in names.items():
+        match = match & F.col(key).eqNullSafe(F.col(renamed))
+    return df.join(other, match, "left").drop(*names.values())
 
 
 def ranked(df: DataFrame, order_by: Sequence[tuple[str, bool]], partition_by: Sequence[str] = (),
-           method: str = "rank", out: str = "rank", num_partitions: int | None = None,
-           min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+           method: str = "rank", out: str = "rank", num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: the ``rank``, ``row_number`` or ``dense_rank`` of each row.
 
-    ``order_by`` is a list of ``(column, ascending)``; ``partition_by`` the group
-    columns. For ``row_number`` put a unique key last in ``order_by`` to make the
-    numbering deterministic.
-
-    With groups, rows are first counted per group (partial counts per executor). A
-    group is hot when it holds more rows than an average partition (and at least
-    ``min_hot_rows``); at most ``num_partitions`` groups can be, so their keys are a
-    list of bounded size. Other groups are numbered by an ordinary window (each is
-    smaller than an average partition or than ``min_hot_rows``); hot groups, and a
-    ranking without groups, by range partitioning (``ranked_by_ranges``).
+    ``order_by`` is a list of ``(column, ascending)``; ``partition_by`` the group columns.
+    For ``row_number`` put a unique key last in ``order_by``: it makes the numbering
+    deterministic and lets rows with equal values be split. ``num_partitions`` is the number
+    of ranges, by default the session's shuffle partitions.
     """
-    if method not in _WINDOW_FUNCTIONS:
+    if method not in METHODS:
         raise ValueError(f"unknown ranking method {method!r}")
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    group_cols = list(partition_by)
-    if not group_cols:
-        return ranked_by_ranges(df, order_by, [], method, out, num_partitions)
-    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rk_rows"))
-    total = counts.agg(F.sum("_rk_rows")).scalar()
-    hot_rows = F.col("_rk_rows") * F.lit(n) > total
-    hot_keys = (counts.filter(hot_rows & (F.col("_rk_rows") >= F.lit(min_hot_rows)))
-                .select(*group_cols).limit(n + 1).collect())
-    if not hot_keys:
-        return _by_window(df, order_by, group_cols, method, out)
-    hot = df.sparkSession.createDataFrame(hot_keys, counts.select(*group_cols).schema)
-    hot = hot.select(*[F.col(c).alias(f"_rk_hot_{i}") for i, c in enumerate(group_cols)])
-    match = None
-    for i, c in enumerate(group_cols):
-        term = F.col(c).eqNullSafe(F.col(f"_rk_hot_{i}"))
-        match = term if match is None else match & term
-    normal = df.join(F.broadcast(hot), match, "left_anti")
-    heavy = df.join(F.broadcast(hot), match, "left_semi")
-    return (_by_window(normal, order_by, group_cols, method, out)
-            .unionByName(ranked_by_ranges(heavy, order_by, group_cols, method, out,
-                                          num_partitions)))
-
-
-def _by_window(df: DataFrame, order_by, group_cols, method: str, out: str) -> DataFrame:
-    window = Window.partitionBy(*group_cols).orderBy(*[_sort_expr(c, a) for c, a in order_by])
-    return df.withColumn(out, _WINDOW_FUNCTIONS[method]().over(window).cast("long"))
-
-
-def ranked_by_ranges(df: DataFrame, order_by: Sequence[tuple[str, bool]], group_cols: list[str],
-                     method: str, out: str, n: int | None = None) -> DataFrame:
-    """Rank by range partitioning: no task holds a whole group or the whole table.
-
-    Without ``n`` the session's shuffle partition count is used and the adaptive
-    planner may merge neighbouring ranges of small inputs (order is kept).
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    order_cols = [c for c, _ in order_by]
-    sort = [F.col(c).asc_nulls_first() for c in group_cols] + [_sort_expr(c, a) for c, a in order_by]
-    schema = T.StructType(df.schema.fields + [
-        T.StructField(_PID, T.IntegerType(), False), T.StructField(_RN, T.LongType(), False),
-        T.StructField(_RANK, T.LongType(), False), T.StructField(_DENSE, T.LongType(), False)])
-    ranged = df.repartitionByRange(n, *sort) if n else df.repartitionByRange(*sort)
-    ordered = ranged.sortWithinPartitions(*sort)
-    if method == "row_number" and not group_cols:
-        # A plain row number needs no Python: the partition id and the position in
-        # the sorted partition are the two halves of monotonically_increasing_id.
-        mid = F.monotonically_increasing_id()
-        position = mid.bitwiseAND(F.lit((1 << 33) - 1)) + 1
-        numbered = ordered.select(*df.columns, F.shiftright(mid, 33).cast("int").alias(_PID),
-                                  position.alias(_RN), position.alias(_RANK),
-                                  position.alias(_DENSE))
-    else:
-        numbered = ordered.mapInPandas(_local_numbering(group_cols, order_cols), schema)
-    # Persisting first lets the checkpoint write reuse the computed rows instead of
-    # computing them a second time; once written, the checkpoint is the only source.
-    cached = numbered.persist(StorageLevel.MEMORY_AND_DISK)
-    numbered = cached.checkpoint(eager=True)
-    cached.unpersist()
-
-    per_part = numbered.groupBy(_PID, *group_cols).agg(
-        F.max(_RN).alias("_rk_rows"), F.max(_DENSE).alias("_rk_keys"))
-    earlier = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = (per_part
-               .withColumn("_rk_off_rows", F.coalesce(F.sum("_rk_rows").over(earlier), F.lit(0)))
-               .withColumn("_rk_off_keys", F.coalesce(F.sum("_rk_keys").over(earlier), F.lit(0)))
-               .filter(F.col("_rk_off_rows") > 0)
-               .select(F.col(_PID).alias("_rk_opid"),
-                       *[F.col(c).alias(f"_rk_g{i}") for i, c in enumerate(group_cols)],
-                       "_rk_off_rows", "_rk_off_keys"))
-    cond = [F.col(_PID) == F.col("_rk_opid")] + [
-        F.col(c).eqNullSafe(F.col(f"_rk_g{i}")) for i, c in enumerate(group_cols)]
-    joined = numbered.join(F.broadcast(offsets), cond, "left")
-    rows_off = F.coalesce(F.col("_rk_off_rows"), F.lit(0))
-    keys_off = F.coalesce(F.col("_rk_off_keys"), F.lit(0))
-    value = {"rank": F.col(_RANK) + rows_off, "row_number": F.col(_RN) + rows_off,
-             "dense_rank": F.col(_DENSE) + keys_off}[method]
-    return joined.select(*df.columns, value.alias(out))
+    groups = list(partition_by)
+    if method == "row_number":
+        numbered = _with_place(df.withColumn(_ROWS, F.lit(1)), order_by, groups, out, num_partitions)
+        return numbered.select(*[c for c in df.columns if c != out], out)
+    keys = list(dict.fromkeys([*groups, *[c for c, _ in order_by]]))
+    rows = F.count("*") if method == "rank" else F.lit(1)
+    values = _with_place(df.groupBy(*keys).agg(rows.alias(_ROWS)), order_by, groups, _BEFORE, num_partitions)
+    joined = _join_on(df, values.select(*keys, _BEFORE), keys)
+    return joined.select(*[c for c in df.columns if c != out], F.col(_BEFORE).alias(out))
+
+
+def _with_place(rows: DataFrame, order_by: Sequence[tuple[str, bool]], groups: list[str], out: str,
+                num_partitions: int | None) -> DataFrame:
+    """Add ``out``: 1 plus the sum of ``_ROWS`` over the rows that come before in the group."""
+    spark = rows.sparkSession
+    order = [_sort_expr(c, a) for c, a in order_by]
+    sort = [F.col(c).asc_nulls_first() for c in groups] + order
+    ranges = rows.repartitionByRange(*([num_partitions] if num_partitions else []), *sort)
+    ranges = ranges.withColumn(_RANGE, F.spark_partition_id())
+    folder = new_run_dir(spark, "ranks")
+    ranges.write.parquet(folder)
+    stored = spark.read.schema(ranges.schema).parquet(folder)
+
+    def before(window) -> Column:
+        return F.sum(_ROWS).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    totals = stored.groupBy(_RANGE, *groups).agg(F.sum(_ROWS).alias(_ROWS))
+    earlier = (totals.withColumn("_rk_earlier", before(Window.partitionBy(*groups).orderBy(_RANGE)))
+               .filter("_rk_earlier > 0").drop(_ROWS))
+    here = stored.withColumn("_rk_here", before(Window.partitionBy(_RANGE, *groups).orderBy(*order)))
+    place = F.coalesce("_rk_here", F.lit(0)) + F.coalesce("_rk_earlier", F.lit(0)) + 1
+    return _join_on(here, F.broadcast(earlier), [_RANGE, *groups]).withColumn(out, place.cast("long"))

@@ -23,13 +23,11 @@ def skewed(spark):
     return spark.createDataFrame(rows, "id long, grp int, v int")
 
 
-@pytest.mark.parametrize("min_hot_rows", [0, 100_000])
 @pytest.mark.parametrize("partitions", [1, 3, 17])
 @pytest.mark.parametrize("method", ["rank", "row_number", "dense_rank"])
-def test_partitioned_matches_window(skewed, partitions, method, min_hot_rows):
+def test_partitioned_matches_window(skewed, partitions, method):
     order = [("v", False), ("id", True)] if method == "row_number" else [("v", False)]
-    got = ranked(skewed, order, partition_by=["grp"], method=method, out="r",
-                 num_partitions=partitions, min_hot_rows=min_hot_rows)
+    got = ranked(skewed, order, partition_by=["grp"], method=method, out="r", num_partitions=partitions)
     window = Window.partitionBy("grp").orderBy(*[F.col(c).desc() if not a else F.col(c).asc()
                                                  for c, a in order])
     want = skewed.withColumn("r", getattr(F, method)().over(window))
@@ -56,15 +54,16 @@ def test_global_row_number(skewed, partitions):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_hot_groups_take_the_range_path(skewed):
-    got = ranked(skewed, [("v", False)], partition_by=["grp"], method="rank", out="r",
-                 num_partitions=3, min_hot_rows=0)
-    plan = got._jdf.queryExecution().optimizedPlan().toString()
-    assert "Window" in plan and "Union" in plan
+@pytest.mark.parametrize("method,last", [("rank", 2001), ("dense_rank", 2), ("row_number", 2002)])
+def test_a_tie_of_most_rows_and_ids_beyond_double_precision(spark, method, last):
+    big = 2**53 + 1
+    rows = [(None if i % 2 else big, 1, 5) for i in range(2000)] + [(big, 1, 9), (big + 2, 1, 9)]
+    order = [("v", True), ("id", True)] if method == "row_number" else [("v", True)]
+    got = ranked(spark.createDataFrame(rows, "id long, grp int, v int"), order, ["grp"], method, "r", num_partitions=4)
+    assert got.filter("v = 9 and id is not null").agg(F.max("r")).first()[0] == last
+    assert {r.id for r in got.collect()} == {None, big, big + 2}
 
 
-def test_without_hot_groups_it_is_one_window(skewed):
-    got = ranked(skewed, [("v", False)], partition_by=["grp"], method="rank", out="r",
-                 num_partitions=3)
-    plan = got._jdf.queryExecution().optimizedPlan().toString()
-    assert "Window" in plan and "Union" not in plan and "MapInPandas" not in plan
+def test_ranks_use_sql_functions_only(skewed):
+    plan = ranked(skewed, [("v", False)], partition_by=["grp"], out="r")._jdf.queryExecution().toString()
+    assert "Python" not in plan and "MapInPandas" not in plan and "NestedLoop" not in plan
