@@ -15,16 +15,17 @@ from shoplens.schemas import AMOUNT
 
 
 def shop_counts(orders: DataFrame, customers: DataFrame, activity_logs: DataFrame,
-                country: str, delivered: str = "delivered") -> DataFrame:
+                country: str, delivered: str = "delivered",
+                country_measure: str = "customers_in_country") -> DataFrame:
     """Headline counts as (measure, value) rows; each table is scanned once, with partial
-    counts per executor."""
+    counts per executor. ``country_measure`` names the count of customers in ``country``."""
     order_counts = orders.agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("status") == delivered).alias("delivered_orders")
     ).selectExpr("stack(2, 'orders', orders, 'delivered_orders', delivered_orders) "
                  "AS (measure, value)")
     in_country = customers.agg(F.count_if(F.col("country") == country).alias("value")).select(
-        F.lit("customers_in_calvene").alias("measure"), "value")
+        F.lit(country_measure).alias("measure"), "value")
     logs = activity_logs.agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("activity_logs").alias("measure"), "value")
     return (order_counts.unionByName(in_country).unionByName(logs)

@@ -7,6 +7,7 @@ target is created, and a failed load leaves the old contents readable.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,14 +18,17 @@ from shoplens.operators.quality import REPORT_MODEL_TESTS, model_tests
 from shoplens.operators.reports import assemble_report, product_sales
 from shoplens.session import in_parallel
 from shoplens.sources.documents import flatten_documents
-from shoplens.sources.files import publish_version, register_partitioned, register_table
+from shoplens.sources.files import publish_version, register_partitioned, register_table, version_number
+
+log = logging.getLogger(__name__)
 
 
 def load_counted(df: DataFrame, root: str, table: str | None = None,
                  partition_by: Sequence[str] = ()) -> tuple[str, int]:
     """Replace ``root`` with ``df``; returns the new version's path and its row count.
 
-    The count is observed while writing, so the data is read once.
+    The count is observed while writing, so the data is read once. It is logged, and stored
+    under ``row_counts`` with the number of the table's version.
     """
     spark = df.sparkSession
     observed = Observation(f"load-{abs(hash(root))}")
@@ -34,7 +38,11 @@ def load_counted(df: DataFrame, root: str, table: str | None = None,
         register_partitioned(spark, table, path)
     elif table:
         register_table(spark, table, path)
-    return path, int(observed.get["rows"])
+    rows = int(observed.get["rows"])
+    log.info("loaded %d rows into %s", rows, path)
+    publish_version(spark.range(0, 1, 1, 1).select(F.lit(rows).cast("bigint").alias("row_count")),
+                    f"{root}/row_counts", version=version_number(path))
+    return path, rows
 
 
 def stage_reviews(reviews: DataFrame, root: str, table: str | None = None) -> tuple[DataFrame, int]:

@@ -353,7 +353,8 @@ FROM products WHERE category_id IS NOT NULL GROUP BY category_id
 
 def shop_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return sales.shop_counts(t.orders, t.customers, t.activity_logs, COUNTRY)
+    return sales.shop_counts(t.orders, t.customers, t.activity_logs, COUNTRY,
+                             country_measure="customers_in_calvene")
 
 
 SHOP_COUNTS_SQL = """

@@ -105,10 +105,14 @@ def format_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "format string, row_count bigint, equal boolean")
 
 
-def write_clustered(df: DataFrame, path: str, partition_by=(), bucket_by=None, buckets: int = 8,
+def write_clustered(df: DataFrame, path: str, partition_by=(), bucket_by=None, buckets: int | None = None,
                     sort_by=(), table: str | None = None) -> None:
     """Lay out a table for pruning: ``partition_by`` folders and/or ``bucket_by`` files
-    sorted by ``sort_by`` (bucketed tables are catalog tables, named ``table``)."""
+    sorted by ``sort_by`` (bucketed tables are catalog tables, named ``table``). There are as
+    many ``buckets`` as shuffle partitions unless given, one file each."""
+    if bucket_by:
+        buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(buckets, *bucket_by)
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -121,7 +125,7 @@ def write_clustered(df: DataFrame, path: str, partition_by=(), bucket_by=None, b
         writer.save(path)
 
 
-def write_clustered_tables(spark: SparkSession, folder: str, buckets: int = 8) -> DataFrame:
+def write_clustered_tables(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
     """Logs by UTC day, orders by status, lines bucketed by order id and sorted by
     (order id, product id); returns the logs read back from their day layout."""
     t = ShopTables(spark, folder)

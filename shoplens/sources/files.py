@@ -42,20 +42,8 @@ FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS, "json": JSON_OPTIONS}
 READ_OPTIONS = {"parquet": {}, "csv": CSV_READ_OPTIONS, "json": JSON_OPTIONS}
 
 
-def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-
-
-def json_sink(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
-
-
-def csv_sink(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-
-
 def scan(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a folder written by the sinks above; pass ``schema`` to keep exact types."""
+    """Read a folder written with ``FORMAT_OPTIONS``; pass ``schema`` to keep exact types."""
     reader = spark.read.format(fmt).options(**READ_OPTIONS[fmt])
     if schema is not None:
         reader = reader.schema(schema)

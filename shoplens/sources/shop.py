@@ -79,8 +79,3 @@ class ShopTables:
     @cached_property
     def raw_documents(self) -> DataFrame:
         return self.table("raw_documents")
-
-    def register_views(self, names=None) -> None:
-        """Expose the tables as temp views so ``spark.sql`` users can query them."""
-        for name in names or SCHEMAS:
-            self.table(name).createOrReplaceTempView(name)

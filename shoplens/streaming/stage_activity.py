@@ -11,6 +11,7 @@ batches. No watermark is set: late rows are staged like any other.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shoplens.schemas import SCHEMAS
 from shoplens.sources.documents import flatten_documents
@@ -18,10 +19,11 @@ from shoplens.sources.documents import flatten_documents
 
 def run_stage_activity(spark: SparkSession, source_folder: str, target: str, checkpoint: str,
                        file_glob: str | None = None, files_per_batch: int | None = None,
-                       available_now: bool = True):
+                       available_now: bool = True, schema: StructType = SCHEMAS["activity_logs"]):
     """Stage the log files of ``source_folder`` (optionally only names matching
-    ``file_glob``) into ``target``. Returns the streaming query."""
-    reader = spark.readStream.schema(SCHEMAS["activity_logs"])
+    ``file_glob``) into ``target``. Files with further columns need their own ``schema``.
+    Returns the streaming query."""
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:

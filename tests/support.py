@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 from collections import Counter
 
@@ -38,12 +39,10 @@ def _norm(value):
         return None
     if isinstance(value, bool):
         return value
-    if isinstance(value, decimal.Decimal):
-        return ("num", round(float(value), 6))
+    if isinstance(value, (int, decimal.Decimal)):
+        return ("num", decimal.Decimal(value))  # exact: a lost cent in a large amount shows
     if isinstance(value, float):
-        return ("num", round(value, 6))
-    if isinstance(value, int):
-        return ("num", float(value))
+        return ("num", decimal.Decimal(repr(round(value, 6))) if math.isfinite(value) else str(value))
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)

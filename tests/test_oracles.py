@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import analytics, jobs, quality, reports, upkeep
+from shoplens.plans import analytics, jobs, marts, quality, reports, upkeep
 from support import assert_same_rows, duck, folder
 
 
 def _pairs():
     pairs = []
-    for module in (analytics, reports, quality, upkeep):
+    for module in (analytics, marts, reports, quality, upkeep):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith(("_", "MEAN_")):
                 function = getattr(module, name[:-4].lower(), None)

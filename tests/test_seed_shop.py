@@ -30,7 +30,7 @@ def test_counts_and_revenue(shop):
     _, t = shop
     counts = dict(values(sales.shop_counts(t.orders, t.customers, t.activity_logs,
                                            "Côte d'Ivoire"), "measure", "value"))
-    assert counts == {"orders": 10, "delivered_orders": 6, "customers_in_calvene": 4,
+    assert counts == {"orders": 10, "delivered_orders": 6, "customers_in_country": 4,
                       "activity_logs": 3}
     assert values(sales.total_revenue(t.order_lines), "revenue") == [(Decimal("363000.00"),)]
     assert values(catalog.average_price(t.products), "avg_price") == [(Decimal("16750.000000"),)]

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from shoplens.session import ensure_checkpoint_dir, new_run_dir, shared_dir
+from shoplens.session import new_run_dir, shared_dir
 
 
 def test_shared_dir_comes_from_the_session(spark):
     folder = shared_dir(spark)
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder == named.rstrip("/")
-    assert ensure_checkpoint_dir(spark) is not None
 
 
 def test_run_folders_are_fresh(spark):
