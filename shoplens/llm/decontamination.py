@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,9 +139,10 @@ def _sketch(vocabulary: np.ndarray, weight: np.ndarray, random: np.ndarray):
             begin = np.flatnonzero(np.append(True, np.diff(place[order]) > 0))
             total[place[order][begin]] += np.add.reduceat(passages[half[order]], begin, axis=0)
         total *= weight[:, None]
-        task = np.random.default_rng().integers(PARTIAL)
+        # The same for every attempt of a task, so that a repeated one replaces its first output.
+        part = TaskContext.get().partitionId() % PARTIAL
         for i in range(0, len(total), ROWS):
-            yield pa.RecordBatch.from_pydict({"rows": [i], "part": [int(task)], "sums": [total[i:i + ROWS].tobytes()]})
+            yield pa.RecordBatch.from_pydict({"rows": [i], "part": [part], "sums": [total[i:i + ROWS].tobytes()]})
     return multiply
 
 
