@@ -157,8 +157,10 @@ def run_order_totals(spark: SparkSession, changes_folder: str, orders: DataFrame
     With ``available_now`` the query processes every file present and stops; run it
     again (or without it, as a long-running query) to pick up new files. Results do
     not depend on how files are grouped into micro-batches (``files_per_batch``),
-    because every change is applied by seq against the per-line state. Returns the
-    streaming query (already finished with ``available_now``).
+    because every change is applied by seq against the per-line state. With
+    ``available_now`` the live lines are then stored as the table ``order_lines`` under
+    ``root``, for readers that know nothing of deltas. Returns the streaming query (already
+    finished with ``available_now``).
     """
     initialise(orders, order_lines, root)
     reader = spark.readStream.schema(SCHEMAS["line_changes"])
@@ -173,6 +175,7 @@ def run_order_totals(spark: SparkSession, changes_folder: str, orders: DataFrame
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        publish_version(current_lines(spark, root), f"{root}/order_lines")
     return query
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import changes
 from shoplens.sources.documents import flatten_documents
+from shoplens.sources.files import read_current
 from shoplens.sources.shop import ShopTables
 from shoplens.streaming import order_totals, stage_activity
 from support import folder
@@ -32,7 +33,7 @@ def test_order_totals_stream_restart_and_replay(spark, tmp_path, name, compact_e
                                   files_per_batch=per_batch, compact_every=compact_every)
     expected = changes.apply_line_changes(t.orders, t.order_lines, t.line_changes)
     assert same(order_totals.current_totals(spark, root), expected["totals"])
-    assert same(order_totals.current_lines(spark, root), changes.live_lines(expected["state"]))
+    assert same(read_current(spark, f"{root}/order_lines"), changes.live_lines(expected["state"]))
 
 
 def test_stage_activity_stream_restart(spark, tmp_path):
