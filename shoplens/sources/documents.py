@@ -112,7 +112,7 @@ def with_variant(raw: DataFrame) -> DataFrame:
 
 def validation_columns(collection: Column, v: Column) -> tuple[Column, Column]:
     """``(valid, reason)`` for a parsed body ``v`` of ``collection``."""
-    reasons = F.when(v.isNull(), F.array(F.lit("body is not valid JSON")))
+    reasons = F.when(v.isNull(), F.array(F.lit("body is not valid JSON or repeats a field")))
     reasons = reasons.when(~F.schema_of_variant(v).startswith("OBJECT"),
                            F.array(F.lit("body is not a JSON object")))
     for name, rules in DOCUMENT_RULES.items():
