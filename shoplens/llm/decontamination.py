@@ -3,13 +3,16 @@
 Documents are read as overlapping passages. Their TF-IDF vectors over the benchmark's words
 are reduced by a randomised singular value decomposition, computed from one sketch that the
 tasks sum up. In the reduced space every passage is compared with every item; pairs with a
-high cosine are candidates. The longest common subsequence of words then tells a leak from a
-likeness: a long one is a copy, a shorter one is a paraphrase if the item's answer is there
-too.
+high cosine are candidates. The space holds an item much shorter or longer than a passage
+badly, so every place where enough of an item's rarest words stand together is a candidate
+too: a text without them lacks more of the item than any leak may. The longest common
+subsequence of words then tells a leak from a likeness: a long one is a copy, a shorter one
+is a paraphrase if the item's answer is there too.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,6 +32,8 @@ RANK = 160
 COMMON, OWN_WORDS = 0.003, 8
 COSINE = 0.5
 COPY, PARAPHRASE, ANSWER = 0.75, 0.6, 0.6
+# Anchors are found within a stretch of this many times the item's words.
+STRETCH = 1.5
 # Items are held by every task: about 50 MB at this number.
 MAX_ITEMS = 50_000
 # Feature rows of a sketch that travel together, and partial sums added up first.
@@ -45,12 +50,26 @@ class Item(NamedTuple):
     telling: frozenset[int] = frozenset()
 
 
+class Anchors(NamedTuple):
+    """The rarest words of each item, by word: ``words[i]`` has the rows ``first[i]`` up to
+    ``first[i + 1]`` of ``item`` and ``times``, how often the item has the word. Each leak
+    holds words that the item has ``need`` times in all."""
+
+    words: np.ndarray
+    first: np.ndarray
+    item: np.ndarray
+    times: np.ndarray
+    need: np.ndarray
+    stretch: np.ndarray
+
+
 class Space(NamedTuple):
     """Benchmark words (sorted hashes), their latent vectors and those of the items."""
 
     words: np.ndarray
     vectors: np.ndarray
     items: np.ndarray
+    anchors: Anchors
 
 
 def _items(benchmark: DataFrame, id_col: str, text_col: str, answer_col: str | None) -> list[Item]:
@@ -73,6 +92,17 @@ def _items(benchmark: DataFrame, id_col: str, text_col: str, answer_col: str | N
     return out
 
 
+def _known(hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are in the sorted vocabulary, and their places there."""
+    low = np.uint64((1 << 20) - 1)
+    some = np.zeros(1 << 20, bool)
+    some[vocabulary & low] = True
+    maybe = np.flatnonzero(some[hashes & low])
+    place = np.minimum(np.searchsorted(vocabulary, hashes[maybe]), len(vocabulary) - 1)
+    there = vocabulary[place] == hashes[maybe]
+    return maybe[there], place[there]
+
+
 def _halves(texts: pa.Array, vocabulary: np.ndarray):
     """The words of a batch dealt into half passages.
 
@@ -83,11 +113,10 @@ def _halves(texts: pa.Array, vocabulary: np.ndarray):
     hashes = words.hashes()
     n = np.diff(words.first)
     first_half = np.concatenate([[0], np.cumsum(-(-n // HALF))])
-    owner = np.repeat(np.arange(len(n)), n)
-    half = first_half[owner] + (np.arange(len(hashes)) - words.first[owner]) // HALF
-    place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    known = np.flatnonzero(vocabulary[place] == hashes)
-    return hashes, first_half, words.first, place[known], half[known]
+    known, place = _known(hashes, vocabulary)
+    owner = np.repeat(np.arange(len(n)), n)[known]
+    half = first_half[owner] + (known - words.first[owner]) // HALF
+    return hashes, first_half, words.first, place, half
 
 
 def _sums(rows: np.ndarray, half: np.ndarray, n: int) -> np.ndarray:
@@ -151,12 +180,35 @@ def _added(table: pa.Table) -> pa.Table:
     return pa.table({"rows": table.column("rows").slice(0, 1), "part": pa.array([0], pa.int64()), "sums": pa.array([total.tobytes()])})
 
 
+def _anchors(items: list[Item], vocabulary: np.ndarray, found: np.ndarray) -> Anchors:
+    """Anchors of all items; ``found`` tells how common each word of the vocabulary is."""
+    words, times, need = [], [], []
+    for item in items:
+        own, count = np.unique(np.searchsorted(vocabulary, item.words), return_counts=True)
+        rarest = np.argsort(found[own], kind="stable")
+        n = len(item.words)
+        may_lack = n - math.ceil(PARAPHRASE * n - 1e-9)
+        total = np.cumsum(count[rarest])
+        last = min(int(np.searchsorted(total, may_lack + 1 + n // 5)), len(total) - 1)
+        words.append(own[rarest[:last + 1]])
+        times.append(count[rarest[:last + 1]])
+        need.append(total[last] - may_lack)
+    item = np.repeat(np.arange(len(items)), [len(w) for w in words])
+    word = np.concatenate(words)
+    order = np.argsort(word, kind="stable")
+    distinct, first = np.unique(word[order], return_index=True)
+    stretch = np.array([math.ceil(STRETCH * len(i.words)) for i in items])
+    return Anchors(vocabulary[distinct], np.append(first, len(word)), item[order], np.concatenate(times)[order],
+                   np.array(need), stretch)
+
+
 def latent_space(texts: DataFrame, items: list[Item], rank: int = RANK) -> Space:
     """Fit the latent space on all passages of the column ``text``."""
     vocabulary = np.unique(np.concatenate([i.words for i in items]))
     counts = (texts.mapInArrow(_frequencies(vocabulary), "place long, found long")
               .groupBy("place").agg(F.sum("found").alias("found")).toPandas().set_index("place")["found"])
     found = counts.reindex(np.arange(len(vocabulary)), fill_value=0).to_numpy()
+    anchors = _anchors(items, vocabulary, found)
     telling = found <= COMMON * counts.get(-1, 0)
     for item in items:
         own = np.searchsorted(vocabulary, np.unique(item.words))
@@ -180,7 +232,7 @@ def latent_space(texts: DataFrame, items: list[Item], rank: int = RANK) -> Space
         vectors = left[:, :rank] / singular[:rank]
     vectors = (vectors * weight[:, None]).astype(np.float32)
     places = [np.searchsorted(vocabulary, i.words[np.isin(i.words, vocabulary)]) for i in items]
-    return Space(vocabulary, vectors, _unit(np.array([vectors[p].sum(axis=0) for p in places])))
+    return Space(vocabulary, vectors, _unit(np.array([vectors[p].sum(axis=0) for p in places])), anchors)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -210,22 +262,53 @@ def _leak(item: Item, words: list[int]) -> float:
 LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("common", pa.float64()), ("cosine", pa.float64())]))
 
 
+def _anchored(hashes: np.ndarray, first_word: np.ndarray, anchors: Anchors):
+    """Where enough anchors of an item stand together: text, first word and item."""
+    known, place = _known(hashes, anchors.words)
+    many = anchors.first[place + 1] - anchors.first[place]
+    row = np.arange(int(many.sum())) + np.repeat(anchors.first[place] - np.cumsum(many) + many, many)
+    order = np.argsort(anchors.item[row], kind="stable")
+    at, row = np.repeat(known, many)[order], row[order]
+    item, text = anchors.item[row], np.searchsorted(first_word, at, "right") - 1
+    # Up to the end of the stretch or of the text, in order of item and place.
+    end = np.minimum(at + anchors.stretch[item], first_word[text + 1])
+    step = len(hashes) + 1
+    total = np.concatenate([[0], np.cumsum(anchors.times[row])])
+    held = total[np.searchsorted(item * step + at, item * step + end)] - total[:-1]
+    enough = np.flatnonzero(held >= anchors.need[item])
+    text, at, item = text[enough], at[enough], item[enough]
+    # One place stands for those that follow within a third of the stretch.
+    part = at // -(-anchors.stretch[item] // 3)
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(item) != 0) | (np.diff(text) != 0) | (np.diff(part) != 0)
+    return text[new], at[new], item[new]
+
+
 def _search(texts: pa.Array, space: Space, items: list[Item], cosine: float) -> pa.Array:
     """The items that each text holds."""
     hashes, first_half, first_word, place, half = _halves(texts, space.words)
     passages = _unit(_passages(_sums(space.vectors[place], half, int(first_half[-1])), first_half))
     found: list[dict[int, tuple[float, float]]] = [{} for _ in range(len(texts))]
+
+    def compare(text: int, k: int, begin: int, end: int, alike: float) -> None:
+        near = hashes[max(first_word[text], begin):min(first_word[text + 1], end)]
+        share = _leak(items[k], near.tolist())
+        if share:
+            best = found[text].get(items[k].id, (0.0, 0.0))
+            found[text][items[k].id] = max(best, (share, alike))
+
     for i in range(0, len(passages), 1024):
         alike = passages[i:i + 1024] @ space.items.T
         for p, k in zip(*np.nonzero(alike >= cosine), strict=True):
             text = int(np.searchsorted(first_half, i + p, "right")) - 1
             # The item may begin before the passage and end after it.
             at, reach = first_word[text] + (i + p - first_half[text]) * HALF, len(items[k].words)
-            near = hashes[max(first_word[text], at - reach):min(first_word[text + 1], at + 2 * HALF + reach)]
-            share = _leak(items[k], near.tolist())
-            if share:
-                best = found[text].get(items[k].id, (0.0, 0.0))
-                found[text][items[k].id] = max(best, (share, float(alike[p, k])))
+            compare(text, k, at - reach, at + 2 * HALF + reach, float(alike[p, k]))
+    for text, at, k in zip(*(x.tolist() for x in _anchored(hashes, first_word, space.anchors)), strict=True):
+        reach = int(space.anchors.stretch[k])
+        p = first_half[text] + (at - first_word[text]) // HALF
+        alike = passages[max(first_half[text], p - 1):p + 1] @ space.items[k]
+        compare(text, k, at - reach, at + reach + -(-reach // 3), float(alike.max()))
     return pa.array([[{"item_id": i, "common": s, "cosine": c} for i, (s, c) in sorted(x.items())] for x in found], LEAKS)
 
 
