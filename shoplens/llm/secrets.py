@@ -32,10 +32,20 @@ class CharacterClass(NamedTuple):
     bits: float
 
 
+DIGITS, UPPER, LOWER, JOINTS = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "+/_-"
+# The fewer characters a class has, the lower is the entropy of its random strings: about 1
+# in 100 random strings of 20 characters stays below these bits (3 in 100 hexadecimal ones,
+# for the sake of plain numbers), and fewer longer ones. Wide classes come first, so that
+# they take a secret whole where a narrower one would see only a part.
 CLASSES = (
-    CharacterClass("0123456789ABCDEF", r"(?<![A-Za-z0-9])[0-9A-F]{20,}(?![A-Za-z0-9])", 3.0),
-    CharacterClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-",
-                   r"[A-Za-z0-9+/_-]{20,}", 3.9),
+    CharacterClass(UPPER + LOWER + DIGITS + JOINTS,
+                   r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])"
+                   r"[A-Za-z0-9+/_-]{20,}", 3.64),
+    # Names and paths joined from words and numbers: only those that no words would give.
+    CharacterClass(UPPER + LOWER + DIGITS + JOINTS, r"[A-Za-z0-9+/_-]{20,}", 3.9),
+    CharacterClass(DIGITS + "ABCDEFabcdef", r"(?<![A-Za-z0-9])(?:[0-9A-F]{20,}|[0-9a-f]{20,})(?![A-Za-z0-9])", 3.0),
+    CharacterClass(LOWER + DIGITS, r"(?<![A-Za-z0-9])[a-z0-9]{20,}(?![A-Za-z0-9])", 3.4),
+    CharacterClass(UPPER + DIGITS, r"(?<![A-Za-z0-9])[A-Z0-9]{20,}(?![A-Za-z0-9])", 3.3),
 )
 # Runs that are no secrets: only letters and joints (words, paths), and UUIDs.
 ALLOWED = (r"^[A-Za-z/_+-]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
@@ -100,6 +110,11 @@ def _random_runs(text: Column, known: Column, kind: CharacterClass, allowed: Seq
     return F.filter(_located(text, kind.pattern, "entropy"), is_secret)
 
 
+def _with_random_runs(text: Column, known: Column, kind: CharacterClass, allowed: Sequence[str]) -> Column:
+    """The known spans, used twice but computed once as an element of an array, and the new ones."""
+    return F.element_at(F.transform(F.array(known), lambda k: F.concat(k, _random_runs(text, k, kind, allowed))), 1)
+
+
 def secret_spans(text: Column, classes: Sequence[CharacterClass] = CLASSES,
                  allowed: Sequence[str] = ALLOWED) -> Column:
     """The secrets of a text as an array of (start, end, kind), in order of start.
@@ -111,7 +126,7 @@ def secret_spans(text: Column, classes: Sequence[CharacterClass] = CLASSES,
     known = F.concat(_located(text, ASSIGNMENT, "assign", group=2, least=6),
                      _located(text, ACCESS_KEY, "access"), _located(text, HEX_RUN, "hex"))
     for kind in classes:
-        known = F.concat(known, _random_runs(text, known, kind, allowed))
+        known = _with_random_runs(text, known, kind, allowed)
     names = F.array(*map(F.lit, KINDS))
     return F.transform(F.array_sort(known), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["rank"]).alias("kind")))
