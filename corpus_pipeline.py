@@ -40,8 +40,8 @@ def masked_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents in training sequences, one row per piece."""
-    return packing.pack(packing.token_pieces(docs, queries.word_tokenizer()))
+    """The documents' token ids in training sequences, one row per piece."""
+    return packing.pack_ids(packing.token_pieces(docs, queries.word_tokenizer(), keep_ids=True))
 
 
 STAGES = [

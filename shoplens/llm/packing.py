@@ -177,3 +177,17 @@ def pack(pieces: DataFrame, size: int = 2048, group_pieces: int = GROUP_PIECES)
     for part in done[1:]:
         result = result.unionByName(part)
     return result.select(*columns)
+
+
+def pack_ids(pieces: DataFrame, size: int = 2048, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """The same as ``pack`` for pieces that hold their token ids.
+
+    The pieces are written once to the shared folder; only their lengths go through the
+    rounds, and each piece then gets its place.
+    """
+    spark = pieces.sparkSession
+    path = f"{new_run_dir(spark, 'pieces')}/pieces"
+    pieces.withColumn("_piece", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    places = pack(stored.select("_piece", "length"), size, group_pieces).drop("length")
+    return stored.join(places.hint("merge"), "_piece").select(*pieces.columns, "sequence_id", "offset")
