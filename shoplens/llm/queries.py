@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    archives, decontamination, fingerprints, near_copies, packing, repeats, secrets, shards, toxicity, urls,
+    archives, decontamination, fingerprints, mixing, near_copies, packing, repeats, secrets, shards, toxicity, urls,
 )
 from shoplens.session import new_run_dir
 
@@ -121,3 +121,24 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each document that contains an item of the benchmark, with the item."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     return decontamination.with_leaks(docs, _read(spark, folder, "benchmark")).select("doc_id", F.inline("leaks"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents mixed by source into 64 shards: what the mix takes of each, and where it puts it.
+
+    The mix is half as long again as the documents. Sources weigh 5, 2 and 1 in turn, and none
+    is read more than twice.
+    """
+    stored = new_run_dir(spark, "document_sizes")
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    _read(spark, folder, "documents").select("doc_id", "source", words.alias("size")).write.parquet(stored)
+    docs = spark.read.parquet(stored)
+    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % 3
+    sources = docs.groupBy("source").agg(F.sum("size").alias("size")).withColumn(
+        "weight", F.element_at(F.array(*map(F.lit, (5, 2, 1))), turn + 1))
+    targets = mixing.capped_targets(sources, share=1.5, cap=2.0)
+    mixed = mixing.mix(docs, targets, shards=64).withColumnRenamed("source", "_source")
+    figures = targets.select("source", F.col("size").alias("source_size"), "target")
+    taken = F.aggregate("placements", F.lit(0).cast("long"), lambda n, p: n + p["words"])
+    return mixed.join(figures, F.col("source").eqNullSafe(F.col("_source"))).select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "placements")
