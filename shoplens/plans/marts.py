@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import marts
+from shoplens.operators import baskets, marts
 from shoplens.plans.reports import MEAN_RATING_HALF_EVEN_SQL
 from shoplens.session import new_run_dir
 from shoplens.sources.files import publish_version, replace_table
@@ -118,3 +118,18 @@ WITH r AS (SELECT product_id, count(*) AS review_count, {MEAN_RATING_HALF_EVEN_S
 SELECT p.product_id, p.name, p.price, p.stock, c.name AS category, coalesce(review_count, 0), avg_rating
 FROM products p JOIN categories c USING (category_id) LEFT JOIN r ON r.product_id = p.product_id
 """
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The three products most often bought with each product."""
+    return baskets.bought_together(ShopTables(spark, folder).order_lines)
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL),
+pairs AS (SELECT a.product_id, b.product_id AS companion_id, count(*) AS order_count
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id != b.product_id GROUP BY ALL)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY order_count DESC, companion_id) AS position,
+       companion_id, order_count
+FROM pairs QUALIFY position <= 3
+"""
