@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.session import new_run_dir
 from shoplens.streaming import order_totals, stage_activity
-from shoplens.sources.shop import ShopTables
+from shoplens.sources.files import read_current
 
 
 def stream_stage_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +23,6 @@ def stream_stage_activity(spark: SparkSession, folder: str) -> DataFrame:
 def stream_order_totals_from(spark: SparkSession, folder: str, changes_folder: str,
                              root: str) -> DataFrame:
     """Run the order-totals stream over the change files in ``changes_folder``,
-    starting from the orders and lines of ``folder``; returns the current totals."""
-    t = ShopTables(spark, folder)
-    order_totals.run_order_totals(spark, changes_folder, t.orders, t.order_lines, root)
-    return order_totals.current_totals(spark, root)
+    starting from the orders and lines of ``folder``; returns the stored totals."""
+    order_totals.run_order_totals(spark, changes_folder, folder, root)
+    return read_current(spark, f"{root}/order_totals")

@@ -1,189 +1,104 @@
 """Order totals kept current while order-line changes arrive as a stream.
 
-The change files are read with ``readStream`` and each micro-batch is applied with
-``foreachBatch``. The work per batch is proportional to the batch, not the tables:
-
-* Line state is a base version plus one delta per batch holding only the lines that
-  batch changed (values, the applied seq, and a tombstone for deletes). The current
-  state of the batch's lines is looked up by a semi-join on their ids and resolved by
-  the highest applied seq, so a late or repeated change, whose seq is not above the
-  line's last applied seq, does nothing.
-* Totals change by difference: a touched order's new total is its old total, minus
-  the old amounts of its lines that changed, plus the new amounts of the lines now in
-  it. A moved line therefore updates both orders. Decimal arithmetic keeps this exact;
-  a line without quantity or price counts 0, as it does in a sum over the lines.
-* Every ``compact_every`` batches the deltas are folded into a new base (one pass over
-  the tables), which bounds how many deltas a lookup reads.
-
-Deltas and bases are versions numbered by batch (epoch id + 1). A batch whose
-versions are already committed is skipped, so when a restarted stream replays the
-batch it died in, nothing is applied twice; progress lives in the checkpoint folder,
-so nothing is lost either.
+The stream starts with the stored lines and goes on with the change files. Spark keeps the
+last applied change of every line in keyed streaming state, so a late or repeated change,
+whose seq is not above it, does nothing. A change that applies takes the line's old values
+back and adds its new ones: two rows of the table ``moves``, with a ``sign`` of -1 and 1.
+Orders that a line leaves or joins are then right without being looked up, and a batch costs
+work in proportion to its changes.
+
+Sums over ``moves`` give each order's total and the lines as they are now. Its files and the
+state are committed together by the stream's checkpoint, so a stop and restart at any point
+neither loses a change nor applies one twice.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 from shoplens.functions.money import line_amount
-from shoplens.operators import changes
-from shoplens.operators.sales import order_totals
+from shoplens.operators.changes import LINE_VALUES
 from shoplens.schemas import AMOUNT, SCHEMAS
-from shoplens.sources.files import (committed_version, committed_versions, publish_version,
-                                    version_number)
-
-LINE_STATE = T.StructType([
-    T.StructField("line_id", T.LongType()), T.StructField("order_id", T.LongType()),
-    T.StructField("product_id", T.LongType()), T.StructField("quantity", T.IntegerType()),
-    T.StructField("unit_price", T.DecimalType(10, 2)), T.StructField("last_seq", T.LongType()),
-    T.StructField("deleted", T.BooleanType())])
-TOTALS = T.StructType([T.StructField("order_id", T.LongType()),
-                       T.StructField("total_amount", AMOUNT)])
-_LATEST = 1 << 62
-
-
-def _paths(root: str) -> dict[str, str]:
-    return {"lines": f"{root}/lines", "line_deltas": f"{root}/line_deltas",
-            "totals": f"{root}/totals", "total_deltas": f"{root}/total_deltas",
-            "checkpoint": f"{root}/_checkpoint"}
-
-
-def _layers(spark: SparkSession, base_root: str, delta_root: str, schema: T.StructType,
-            upto: int) -> DataFrame:
-    """The newest base at or below ``upto`` plus the deltas after it, with ``_v``."""
-    bases = [p for p in committed_versions(spark, base_root) if version_number(p) <= upto]
-    base = bases[-1]
-    first = version_number(base)
-    deltas = [p for p in committed_versions(spark, delta_root)
-              if first < version_number(p) <= upto]
-    frames = [spark.read.schema(schema).parquet(base).withColumn("_v", F.lit(first))]
-    frames += [spark.read.schema(schema).parquet(p).withColumn("_v", F.lit(version_number(p)))
-               for p in deltas]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-def _newest(layers: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Per key, the row of the newest layer (a plain aggregate, no window)."""
-    last = F.max(F.struct(F.col("_v"), *[F.col(c) for c in columns])).alias("_r")
-    return layers.groupBy(key).agg(last).select(key, *[F.col(f"_r.{c}").alias(c) for c in columns])
-
-
-def lines_at(spark: SparkSession, root: str, upto: int = _LATEST) -> DataFrame:
-    layers = _layers(spark, _paths(root)["lines"], _paths(root)["line_deltas"], LINE_STATE, upto)
-    return _newest(layers, "line_id", [f.name for f in LINE_STATE.fields[1:]])
-
-
-def totals_at(spark: SparkSession, root: str, upto: int = _LATEST) -> DataFrame:
-    layers = _layers(spark, _paths(root)["totals"], _paths(root)["total_deltas"], TOTALS, upto)
-    return _newest(layers, "order_id", ["total_amount"])
-
-
-def initialise(orders: DataFrame, order_lines: DataFrame, root: str) -> None:
-    """Base version 0 of the line state and of the totals, unless already written."""
-    paths = _paths(root)
-    publish_version(changes.line_state(order_lines), paths["lines"], version=0)
-    publish_version(order_totals(orders, order_lines), paths["totals"], version=0)
-
-
-def _lookup(spark: SparkSession, upto: int, keys: DataFrame, key: str, base_root: str,
-            delta_root: str, schema: T.StructType) -> DataFrame:
-    """Current rows for ``keys`` only: the layers are semi-joined on the keys first."""
-    layers = _layers(spark, base_root, delta_root, schema, upto).join(keys, key, "left_semi")
-    return _newest(layers, key, [f.name for f in schema.fields if f.name != key])
-
-
-def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, root: str,
-                compact_every: int = 16) -> None:
-    """Apply one micro-batch of changes as version ``epoch_id + 1`` (idempotent)."""
-    paths = _paths(root)
-    version = epoch_id + 1
-    if committed_version(spark, paths["total_deltas"], version) is None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _apply(spark, batch, version, paths)
-        finally:
-            batch.unpersist()
-    if version % compact_every == 0:
-        publish_version(lines_at(spark, root, version), paths["lines"], version=version)
-        publish_version(totals_at(spark, root, version), paths["totals"], version=version)
-
-
-def _apply(spark: SparkSession, batch: DataFrame, version: int, paths: dict[str, str]) -> None:
-    latest = changes.latest_changes(batch)
-    current = _lookup(spark, version - 1, latest.select("line_id"), "line_id",
-                      paths["lines"], paths["line_deltas"], LINE_STATE)
-    before = current.select("line_id", F.col("order_id").alias("_old_order"),
-                            F.col("quantity").alias("_old_qty"),
-                            F.col("unit_price").alias("_old_price"),
-                            F.col("last_seq").alias("_old_seq"), F.col("deleted").alias("_old_del"),
-                            F.lit(True).alias("_known"))
-    applied = (latest.join(before, "line_id", "left")
-               .filter(F.col("_known").isNull() | F.col("_old_seq").isNull()
-                       | (F.col("seq") > F.col("_old_seq")))
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        deleted = F.col("op") == "delete"
-        delta = applied.select(
-            "line_id", *[F.when(~deleted, F.col(c)).alias(c) for c in changes.LINE_VALUES],
-            F.col("seq").alias("last_seq"), deleted.alias("deleted"))
-        publish_version(delta, paths["line_deltas"], version=version)
-        was_live = F.col("_known").isNotNull() & ~F.coalesce(F.col("_old_del"), F.lit(False))
-        removed = applied.filter(was_live & F.col("_old_order").isNotNull()).select(
-            F.col("_old_order").alias("order_id"),
-            (-F.coalesce(line_amount("_old_qty", "_old_price"), F.lit(0))).alias("_amount"))
-        added = applied.filter(~deleted & F.col("order_id").isNotNull()).select(
-            "order_id", F.coalesce(line_amount(), F.lit(0)).alias("_amount"))
-        moves = removed.unionByName(added).groupBy("order_id").agg(F.sum("_amount").alias("_diff"))
-        old = _lookup(spark, version - 1, moves.select("order_id"), "order_id",
-                      paths["totals"], paths["total_deltas"], TOTALS)
-        new_totals = old.join(moves, "order_id").select(
-            "order_id", (F.col("total_amount") + F.col("_diff")).cast(AMOUNT).alias("total_amount"))
-        publish_version(new_totals, paths["total_deltas"], version=version)
-    finally:
-        applied.unpersist()
-
-
-def run_order_totals(spark: SparkSession, changes_folder: str, orders: DataFrame,
-                     order_lines: DataFrame, root: str, files_per_batch: int | None = None,
-                     available_now: bool = True, compact_every: int = 16):
-    """Process the change files in ``changes_folder`` into the tables under ``root``.
-
-    With ``available_now`` the query processes every file present and stops; run it
-    again (or without it, as a long-running query) to pick up new files. Results do
-    not depend on how files are grouped into micro-batches (``files_per_batch``),
-    because every change is applied by seq against the per-line state. With
-    ``available_now`` the live lines are then stored as the table ``order_lines`` under
-    ``root``, for readers that know nothing of deltas. Returns the streaming query (already
-    finished with ``available_now``).
+from shoplens.session import ship_by_value
+from shoplens.sources.files import publish_version
+from shoplens.sources.shop import table_path
+
+LINES_IN_STATE = 64  # lines with neighbouring ids share a state: a call costs more than a row
+VALUES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["order_lines"].fields if f.name in LINE_VALUES)
+
+ship_by_value(sys.modules[__name__])
+
+
+def _applied(_: tuple, changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply each line's latest change: take back the old values, add the new ones.
+
+    ``line_values`` is a line's content as text, or null for a deleted line.
+    """
+    known = dict(zip(state.get[0], zip(*state.get[1:], strict=True), strict=True)) if state.exists else {}
+    latest = dict(known)
+    for part in changes:
+        for line, seq, content in zip(part["line_id"].tolist(), part["seq"].tolist(), part["line_values"], strict=True):
+            if line not in latest or seq > latest[line][0]:
+                latest[line] = (seq, content)
+    state.update((list(latest), *map(list, zip(*latest.values(), strict=True))))
+    moved = []
+    for line, (_, after) in latest.items():
+        before = known.get(line, (None, None))[1]
+        if before != after:
+            moved += [(line, sign, content) for sign, content in ((-1, before), (1, after)) if content is not None]
+    if moved:
+        yield pd.DataFrame(moved, columns=["line_id", "sign", "line_values"])
+
+
+def run_order_totals(spark: SparkSession, changes_folder: str, tables_folder: str, root: str,
+                     files_per_batch: int | None = None, available_now: bool = True):
+    """Apply the change files in ``changes_folder`` to the order lines of ``tables_folder``.
+
+    With ``available_now`` the query processes every file present and stops; run it again (or
+    without it, as a long-running query) to pick up new files. Each run that stops stores the
+    order totals and the live lines as tables under ``root``. Results do not depend on how
+    files are grouped into micro-batches. Returns the streaming query.
     """
-    initialise(orders, order_lines, root)
-    reader = spark.readStream.schema(SCHEMAS["line_changes"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(changes_folder)
-    writer = (stream.writeStream
-              .foreachBatch(lambda batch, epoch: apply_batch(spark, batch, epoch, root,
-                                                             compact_every))
-              .option("checkpointLocation", _paths(root)["checkpoint"]))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+    def files(table: str, path: str) -> DataFrame:
+        reader = spark.readStream.schema(SCHEMAS[table])
+        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+
+    content = F.to_json(F.struct(*LINE_VALUES))
+    # As a pattern the path may name a file as well as a folder of files.
+    stored = files("order_lines", table_path(tables_folder, "order_lines")[:-1] + "[t]").select(
+        "line_id", F.lit(-1).cast("long").alias("seq"), content.alias("line_values"))
+    changes = files("line_changes", changes_folder).select(
+        "line_id", "seq", F.when(F.col("op") != "delete", content).alias("line_values"))
+    near = F.floor(F.col("line_id") / LINES_IN_STATE)
+    moves = stored.unionByName(changes).withColumn("near", near).groupBy("near").applyInPandasWithState(
+        _applied, "line_id long, sign int, line_values string",
+        "line_ids array<long>, seqs array<long>, line_values array<string>", "append", "NoTimeout")
+    rows = moves.select("line_id", "sign", F.from_json("line_values", VALUES).alias("v")).select("line_id", "sign", "v.*")
+    writer = rows.writeStream.format("parquet").option("path", f"{root}/moves").option("checkpointLocation", f"{root}/_checkpoint")
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
+        orders = spark.read.schema(SCHEMAS["shop_orders"]).parquet(table_path(tables_folder, "shop_orders"))
+        publish_version(current_totals(spark, root, orders), f"{root}/order_totals")
         publish_version(current_lines(spark, root), f"{root}/order_lines")
     return query
 
 
-def current_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Every order's current total."""
-    return totals_at(spark, root)
+def current_totals(spark: SparkSession, root: str, orders: DataFrame) -> DataFrame:
+    """The total of each of ``orders``, 0 without lines, at any time while the stream runs."""
+    amount = F.col("sign") * F.coalesce(line_amount(), F.lit(0))
+    totals = spark.read.parquet(f"{root}/moves").groupBy("order_id").agg(F.sum(amount).alias("total"))
+    return orders.select("order_id").join(totals, "order_id", "left").select(
+        "order_id", F.coalesce("total", F.lit(0)).cast(AMOUNT).alias("total_amount"))
 
 
 def current_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The current live order lines."""
-    return changes.live_lines(lines_at(spark, root))
+    """The live order lines, at any time while the stream runs."""
+    moves = spark.read.parquet(f"{root}/moves").groupBy("line_id", *LINE_VALUES).agg(F.sum("sign").alias("times"))
+    return moves.filter("times > 0").drop("times")

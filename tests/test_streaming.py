@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import changes
+from shoplens.schemas import SCHEMAS
 from shoplens.sources.documents import flatten_documents
 from shoplens.sources.files import read_current
 from shoplens.sources.shop import ShopTables
@@ -17,25 +21,44 @@ def same(a, b):
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-@pytest.mark.parametrize("name,compact_every,per_batch",
-                         [("sf0.001", 1, 2), ("sf0.001", 16, 2), ("odd", 2, 12)])
-def test_order_totals_stream_restart_and_replay(spark, tmp_path, name, compact_every, per_batch):
+@pytest.mark.parametrize("name,per_batch", [("sf0.001", None), ("odd", 2)])
+def test_order_totals_stream_restart_and_replay(spark, tmp_path, name, per_batch):
     t = ShopTables(spark, folder(name))
     landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
     batches = sorted(r[0] for r in t.line_changes.select("batch_id").distinct().collect())
     for batch_id in batches[:2]:
-        t.line_changes.filter(F.col("batch_id") == batch_id).write.mode("append").parquet(landing)
-    order_totals.run_order_totals(spark, landing, t.orders, t.order_lines, root, files_per_batch=1,
-                                  compact_every=compact_every)
-    for batch_id in batches[2:] + batches[:1]:  # the first batch arrives a second time
-        t.line_changes.filter(F.col("batch_id") == batch_id).write.mode("append").parquet(landing)
-    order_totals.run_order_totals(spark, landing, t.orders, t.order_lines, root,
-                                  files_per_batch=per_batch, compact_every=compact_every)
+        t.line_changes.filter(F.col("batch_id") == batch_id).coalesce(1).write.mode("append").parquet(landing)
+    order_totals.run_order_totals(spark, landing, folder(name), root, files_per_batch=1)
+    first = t.line_changes.filter(F.col("batch_id").isin(batches[:2]))
+    expected = changes.apply_line_changes(t.orders, t.order_lines, first)
+    assert same(read_current(spark, f"{root}/order_totals"), expected["totals"])
+    late = t.line_changes.filter(F.col("batch_id").isin(batches[2:] + batches[:1]))  # the first one arrives again
+    late.repartition(3).write.mode("append").parquet(landing)
+    order_totals.run_order_totals(spark, landing, folder(name), root, files_per_batch=per_batch)
     expected = changes.apply_line_changes(t.orders, t.order_lines, t.line_changes)
-    assert same(order_totals.current_totals(spark, root), expected["totals"])
+    assert same(read_current(spark, f"{root}/order_totals"), expected["totals"])
     assert same(read_current(spark, f"{root}/order_lines"), changes.live_lines(expected["state"]))
 
 
+def test_order_totals_of_moved_late_and_repeated_changes(spark, tmp_path):
+    """The second run starts with a change older than the one applied before it stopped."""
+    lines = [(1, 10, 5, 2, Decimal("1.50")), (2, 10, 5, 1, Decimal("4.00")), (3, 11, None, None, Decimal("9.00"))]
+    tables, landing, root = str(tmp_path), str(tmp_path / "landing"), str(tmp_path / "state")
+    spark.createDataFrame(lines, SCHEMAS["order_lines"]).write.parquet(f"{tables}/order_lines.parquet")
+    orders = [(n, 1, dt.date(2026, 6, 1), "delivered", None) for n in (10, 11, 12)]
+    spark.createDataFrame(orders, SCHEMAS["shop_orders"]).write.parquet(f"{tables}/shop_orders.parquet")
+    totals = []
+    for arrival in ([(8, 1, "update", 1, 11, 5, 3, Decimal("1.00")), (5, 1, "delete", 2, None, None, None, None)],
+                    [(7, 2, "update", 1, 10, 5, 9, Decimal("9.00")), (5, 2, "delete", 2, None, None, None, None)],
+                    [(9, 3, "insert", 2**60, 12, 2**60 + 1, 1, Decimal("0.01"))]):
+        rows = [(*change, dt.datetime(2026, 6, 2)) for change in arrival]
+        spark.createDataFrame(rows, SCHEMAS["line_changes"]).write.mode("append").parquet(landing)
+        order_totals.run_order_totals(spark, landing, tables, root)
+        totals.append({r.order_id: str(r.total_amount) for r in read_current(spark, f"{root}/order_totals").collect()})
+    assert totals == [{10: "0.00", 11: "3.00", 12: "0.00"}] * 2 + [{10: "0.00", 11: "3.00", 12: "0.01"}]
+    assert (2**60, 12, 2**60 + 1, 1, Decimal("0.01")) in {tuple(r) for r in order_totals.current_lines(spark, root).collect()}
+
+
 def test_stage_activity_stream_restart(spark, tmp_path):
     source = folder("sf0.001")
     target, checkpoint = str(tmp_path / "staged"), str(tmp_path / "checkpoint")
