@@ -182,10 +182,14 @@ def apply_line_changes(orders: DataFrame, order_lines: DataFrame,
 
 # --- retention and stock -----------------------------------------------------------------
 
-def purge_old_logs(activity_logs: DataFrame, as_of: dt.datetime, days: int = 90) -> DataFrame:
-    """Logs at or after ``as_of - days`` (and logs without a time); older ones go."""
-    cutoff = F.lit(as_of) - F.make_dt_interval(days=F.lit(days))
-    return activity_logs.filter(F.col("ts").isNull() | (F.col("ts") >= cutoff))
+def retention_cutoff(as_of: dt.datetime | None = None, days: int = 90) -> dt.datetime:
+    """The instant ``days`` days before ``as_of``, by default before now."""
+    return (as_of or dt.datetime.now(dt.timezone.utc)) - dt.timedelta(days=days)
+
+
+def purge_old_logs(activity_logs: DataFrame, as_of: dt.datetime | None = None, days: int = 90) -> DataFrame:
+    """Logs at or after the cutoff, and logs without a time; older ones go."""
+    return activity_logs.filter(F.col("ts").isNull() | (F.col("ts") >= F.lit(retention_cutoff(as_of, days))))
 
 
 def apply_stock_sales(products: DataFrame, order_lines: DataFrame, orders: DataFrame,

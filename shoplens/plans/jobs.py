@@ -7,6 +7,9 @@ shared folder named by ``spark.checkpoint.dir`` and returns what it wrote, read
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +40,16 @@ def stage_activity(spark: SparkSession, folder: str, root: str | None = None) ->
     return table
 
 
-def refresh_product_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Run the daily refresh into ``root``; returns the mart as written."""
+def refresh_product_report(spark: SparkSession, folder: str, root: str | None = None,
+                           days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Run the daily refresh into ``root``; returns the mart as written.
+
+    With ``days``, only the activity logs of these days are read; the first refresh needs all.
+    """
     t = ShopTables(spark, folder)
     root = root or new_run_dir(spark, "refresh_product_report")
     result = staging.refresh_product_report(spark, t.order_lines, t.products, t.categories,
-                                            t.reviews, t.activity_logs, root)
+                                            t.reviews, t.activity_logs, root, days)
     return result["mart"].orderBy(F.col("revenue").desc(), F.col("product_id").asc())
 
 

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.money import utc_date
 from shoplens.operators import changes
 from shoplens.session import new_run_dir
 from shoplens.sources import documents
+from shoplens.sources.daily import DAY, purge_before, read_days, replace_days
 from shoplens.sources.files import publish_version
 from shoplens.sources.shop import ShopTables
 
@@ -168,11 +170,17 @@ FROM shop_orders o
 """
 
 
-def purge_old_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Logs from the 90 days before the fixed instant on, written as the next log table."""
+def purge_old_logs(spark: SparkSession, folder: str, as_of: dt.datetime | None = AS_OF, days: int = 90) -> DataFrame:
+    """Keep the logs by day, then forget those from before the ``days`` days up to ``as_of``.
+
+    ``as_of`` is the present if None. Purging the kept table again reads the day of the cutoff
+    alone. Returns the remaining logs.
+    """
     logs = ShopTables(spark, folder).activity_logs
-    return _written(changes.purge_old_logs(logs, AS_OF, 90),
-                    new_run_dir(spark, "purge_old_logs") + "/activity_logs")
+    root = new_run_dir(spark, "purge_old_logs") + "/activity_logs"
+    replace_days(logs.withColumn(DAY, utc_date(F.col("ts"))), root)
+    purge_before(spark, root, "ts", changes.retention_cutoff(as_of, days))
+    return read_days(spark, root).select(*logs.columns)
 
 
 PURGE_OLD_LOGS_SQL = """
