@@ -55,13 +55,19 @@ def place_name(names: pa.Array) -> pa.Array:
     return pa.array(plain, pa.string()).take(coded.indices)
 
 
+def with_place_name(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Add ``out``: the plain form of the place in ``column``, worked out once for each spelling."""
+    names = df.select(F.col(column).alias("_spelt")).filter("_spelt is not null").distinct().withColumn(out, place_name("_spelt"))
+    return df.drop(out).join(names, F.col(column) == F.col("_spelt"), "left").drop("_spelt")
+
+
 def daily_sales(order_lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Orders, units and revenue per day, category and delivery city.
 
     Covers the lines of known orders. Lines of unknown products or categories have a null
     category. Spellings of a city that differ in case, outer space or composition are one.
     """
-    dated = orders.select("order_id", "order_date", place_name("delivery_city").alias("city"))
+    dated = with_place_name(orders.select("order_id", "order_date", "delivery_city"), "delivery_city", "city")
     named = (products.select("product_id", "category_id")
              .join(categories.select("category_id", F.col("name").alias("category")), "category_id"))
     # One row per order and category first: counting these counts distinct orders.

@@ -51,17 +51,21 @@ def check_not_null(tables: Tables, required: Mapping[str, Sequence[str]] = REQUI
 
 
 def check_unique(tables: Tables, columns: Sequence[tuple[str, str]] = UNIQUE_COLUMNS) -> DataFrame:
-    """(table_name, column_name, value, occurrences) for each non-null repeated value."""
+    """(table_name, column_name, value, occurrences) for each non-null repeated value.
+
+    Nearly all values of such columns occur once. So 8-byte hashes are counted first, and only
+    values whose hash repeats are compared themselves.
+    """
     frames = []
     for table, items in _by_table(columns).items():
         pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                    F.col(c).cast("string").alias("value")) for _, c in items])
-        frames.append(tables[table].select(F.explode(pairs).alias("p"))
-                      .select("p.column_name", "p.value").filter(F.col("value").isNotNull())
-                      .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("occurrences"))
-                      .filter(F.col("occurrences") > 1)
-                      .select(F.lit(table).alias("table_name"), "column_name", "value",
-                              "occurrences"))
+        values = (tables[table].select(F.explode(pairs).alias("p")).select("p.*").filter(F.col("value").isNotNull())
+                  .withColumn("hash", F.xxhash64("column_name", "value")))
+        repeated = values.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
+        frames.append(values.join(repeated, "hash", "left_semi").groupBy("column_name", "value")
+                      .agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1)
+                      .select(F.lit(table).alias("table_name"), "column_name", "value", "occurrences"))
     return _union(frames)
 
 

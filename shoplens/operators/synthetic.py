@@ -23,11 +23,11 @@ GIVEN_NAMES = ("Amani", "Bérénice", "Chidi", "Dalia", "Eloi", "Fatou", "Gaspar
                "Idris", "Jeanne", "Kofi", "Léa", "Malik", "Noémie", "Oumar", "Pauline")
 FAMILY_NAMES = ("Aubert", "Bamba", "Coulibaly", "Diallo", "Émery", "Fofana", "Guérin", "Haidara",
                 "Ibrahim", "Joly", "Koné", "Lemaire", "Mensah", "N'Diaye", "Ouattara", "Perrin")
-# Review comments by tone.
-POSITIVE_COMMENTS = ("Great product, works perfectly.", "Arrived quickly, very happy.",
-                     "Excellent quality, I recommend it.", "Exactly what I needed.")
-NEUTRAL_COMMENTS = ("Okay, nothing special.", "Does the job.", "Average quality for the price.")
-NEGATIVE_COMMENTS = ("Broke after two days.", "Not as described.", "Disappointed, poor quality.")
+# A review comment names a part of the product and says, by tone, how it fared.
+REVIEWED_PARTS = ("The handle", "The zip", "The colour", "The packaging", "The strap", "The lid", "The finish", "The size")
+POSITIVE_VERDICTS = ("is even nicer than in the photo", "still looks new after a rough winter", "made my neighbours ask for the shop")
+NEUTRAL_VERDICTS = ("is fine but took some getting used to", "could be better and could be worse", "is what you get at this price")
+NEGATIVE_VERDICTS = ("came loose within a week", "looks nothing like the picture", "is why I am sending it back")
 # Rating weights 1:1:1:2:4 for ratings 1 to 5, as cumulative upper bounds out of 9.
 RATING_BOUNDS = ((1, 1), (2, 2), (3, 3), (5, 4), (9, 5))
 
@@ -56,20 +56,21 @@ def _with_count(df: DataFrame, counted: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, counted.agg(F.count(F.lit(1))).scalar())
 
 
-def instant_before(as_of: dt.datetime, days: int, u: Column) -> Column:
-    """An instant in the ``days`` days before ``as_of`` (never ``as_of`` itself)."""
-    end = int(as_of.timestamp() * 1_000_000)
+def instant_before(as_of: dt.datetime | None, days: int, u: Column) -> Column:
+    """An instant in the ``days`` days before ``as_of``, by default the present (never ``as_of`` itself)."""
+    end = int((as_of or dt.datetime.now(dt.timezone.utc)).timestamp() * 1_000_000)
     span = days * _MICROS_PER_DAY
     return F.timestamp_micros(F.lit(end) - 1 - F.floor(u * (span - 1)).cast("bigint"))
 
 
-def generate_customers(customers: DataFrame, n: int, seed: int, as_of: dt.date) -> DataFrame:
+def generate_customers(customers: DataFrame, n: int, seed: int, as_of: dt.date | None = None) -> DataFrame:
     """``n`` new customers with ids after the highest existing one.
 
     (city, country) is drawn from the pairs the table holds; payment preference from
     the five methods; email is built from the id, so it is unique; signup within the
-    730 days ending at ``as_of``.
+    730 days ending at ``as_of``, by default today (UTC).
     """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
     spark = customers.sparkSession
     top = customers.agg(F.coalesce(F.max("customer_id"), F.lit(0))).scalar()
     places = customers.select("city", "country").distinct()
@@ -94,7 +95,7 @@ def generate_customers(customers: DataFrame, n: int, seed: int, as_of: dt.date)
 
 
 def generate_activity(customers: DataFrame, products: DataFrame, n: int, seed: int,
-                      as_of: dt.datetime) -> DataFrame:
+                      as_of: dt.datetime | None = None) -> DataFrame:
     """``n`` activity rows for existing customers, cities and products.
 
     Actions are equally likely; every row has a device and a city; views add a
@@ -150,7 +151,7 @@ def _rating(u: Column) -> Column:
 
 
 def generate_reviews(customers: DataFrame, products: DataFrame, rate: float, seed: int,
-                     as_of: dt.datetime) -> DataFrame:
+                     as_of: dt.datetime | None = None) -> DataFrame:
     """One review from each of exactly ``floor(rate * distinct customers)`` customers.
 
     Customers are chosen by ranking them on a seeded hash and keeping the first k, so
@@ -169,10 +170,11 @@ def generate_reviews(customers: DataFrame, products: DataFrame, rate: float, see
     rows = _with_count(chosen, items, "_items").withColumn(
         "_item", position(draw(seed, rid, "item"), F.col("_items")))
     rating = _rating(draw(seed, rid, "rating"))
-    tone = draw(seed, rid, "comment")
-    comment = (F.when(F.col("rating") >= 4, pick(POSITIVE_COMMENTS, tone))
-               .when(F.col("rating") == 3, pick(NEUTRAL_COMMENTS, tone))
-               .otherwise(pick(NEGATIVE_COMMENTS, tone)))
+    said = draw(seed, rid, "verdict")
+    verdict = (F.when(F.col("rating") >= 4, pick(POSITIVE_VERDICTS, said))
+               .when(F.col("rating") == 3, pick(NEUTRAL_VERDICTS, said))
+               .otherwise(pick(NEGATIVE_VERDICTS, said)))
+    comment = F.concat(pick(REVIEWED_PARTS, draw(seed, rid, "part")), F.lit(" "), verdict, F.lit("."))
     return (rows.join(items, "_item")
             .select("customer_id", "product_id", rating.cast("int").alias("rating"), rid.alias("_rid"))
             .select("customer_id", "product_id", "rating", comment.alias("comment"),

@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,44 +112,54 @@ def format_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "format string, row_count bigint, equal boolean")
 
 
-def write_clustered(df: DataFrame, path: str, partition_by=(), bucket_by=None, buckets: int | None = None,
-                    sort_by=(), table: str | None = None) -> None:
-    """Lay out a table for pruning: ``partition_by`` folders and/or ``bucket_by`` files
-    sorted by ``sort_by`` (bucketed tables are catalog tables, named ``table``). There are as
-    many ``buckets`` as shuffle partitions unless given, one file each."""
-    if bucket_by:
-        buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartition(buckets, *bucket_by)
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if bucket_by:
-        writer = writer.bucketBy(buckets, *bucket_by)
-        if sort_by:
-            writer = writer.sortBy(*sort_by)
-        writer.option("path", path).saveAsTable(table)
-    else:
-        writer.save(path)
-
-
-def write_clustered_tables(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
-    """Logs by UTC day, orders by status, lines bucketed by order id and sorted by
-    (order id, product id); returns the logs read back from their day layout."""
+def interleaved(df: DataFrame, columns: Sequence[str], bits: int = 16) -> Column:
+    """A sort key that keeps rows near each other that are near in all of ``columns`` (numbers).
+
+    Each column's place between its least and greatest value gives ``bits`` bits, and the key
+    takes one from each column in turn. Null counts as the least value.
+    """
+    ends = df.agg(*[f(c).alias(f"{name}_{c}") for c in columns for name, f in (("least", F.min), ("most", F.max))]).first()
+    key = F.lit(0).cast("long")
+    for n, c in enumerate(columns):
+        least, most = ends[f"least_{c}"] or 0, ends[f"most_{c}"] or 0
+        place = F.floor((F.coalesce(c, F.lit(least)) - least) / (most - least + 1) * 2**bits).cast("long")
+        for bit in range(bits):
+            key = key.bitwiseOR(F.shiftleft(F.shiftright(place, bit).bitwiseAND(F.lit(1)), bit * len(columns) + n))
+    return key
+
+
+def write_clustered(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Write ``df`` so that a lookup by any one of the columns ``by`` can skip most files.
+
+    Parquet keeps the least and greatest value of each file and row group.
+    """
+    key = interleaved(df, by)
+    df.withColumn("_key", key).repartitionByRange("_key").sortWithinPartitions("_key").drop("_key").write.parquet(path)
+
+
+def write_bucketed(df: DataFrame, path: str, by: Sequence[str], table: str, buckets: int | None = None) -> None:
+    """Write ``df`` in ``buckets`` files by the hash of ``by``, as the catalog table ``table``.
+
+    Joins and aggregations on these columns then need no shuffle. There are as many buckets as
+    shuffle partitions unless given.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, *by).write.bucketBy(buckets, *by).sortBy(*by).option("path", path).saveAsTable(table))
+
+
+def write_clustered_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Logs by UTC day, orders by status, lines clustered by order and product; returns the
+    logs read back from their day layout."""
     t = ShopTables(spark, folder)
     root = new_run_dir(spark, "write_clustered_tables")
     # Range-partitioning on (day, time) before the partitioned write gives each task a
     # run of consecutive days, so a day is written by one or a few tasks (one or a few
     # files per day) and a busy day is still split across tasks.
     logs = t.activity_logs.withColumn("log_date", utc_date(F.col("ts")))
-    suffix = root.rsplit("/", 1)[-1].replace("-", "_")
     in_parallel([
-        lambda: write_clustered(logs.repartitionByRange("log_date", "ts"),
-                                f"{root}/activity_logs", partition_by=["log_date"]),
-        lambda: write_clustered(t.orders.repartitionByRange("status", "order_id"),
-                                f"{root}/shop_orders", partition_by=["status"]),
-        lambda: write_clustered(t.order_lines, f"{root}/order_lines", bucket_by=["order_id"],
-                                buckets=buckets, sort_by=["order_id", "product_id"],
-                                table=f"order_lines_by_order_{suffix}")])
+        lambda: logs.repartitionByRange("log_date", "ts").write.partitionBy("log_date").parquet(f"{root}/activity_logs"),
+        lambda: t.orders.repartitionByRange("status", "order_id").write.partitionBy("status").parquet(f"{root}/shop_orders"),
+        lambda: write_clustered(t.order_lines, f"{root}/order_lines", by=["order_id", "product_id"])])
     schema = T.StructType(SCHEMAS["activity_logs"].fields
                           + [T.StructField("log_date", T.DateType())])
     return spark.read.schema(schema).parquet(f"{root}/activity_logs")

@@ -34,9 +34,11 @@ DOCUMENT_RULES = {
 
 
 # A date with an optional time of day and offset; the text of a decimal number.
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?)?$"
+# Other forms of ISO-8601: without separators, seconds or minutes, or with a decimal comma.
+SHORT_ISO_DATE = r"^(\d{8}|\d{4}-\d{2}-\d{2})([T ]\d{2}(:?\d{2}(:?\d{2}([.,]\d{1,9})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?$"
-# The declared type of a price; a document with a larger one is set aside.
+# The declared type of a price; a document with one that would not be stored exactly is set aside.
 PRICE = T.DecimalType(10, 2)
 
 
@@ -58,7 +60,18 @@ def _date_text(v: Column, field: str) -> Column:
 
 def _date_value(v: Column, field: str) -> Column:
     text = _date_text(v, field)
-    return F.when(text.rlike(ISO_DATE), text.try_cast(T.TimestampType()))
+    return (F.when(text.rlike(ISO_DATE), text.try_cast(T.TimestampType()))
+            .when(text.rlike(SHORT_ISO_DATE), _long_form(text).try_cast(T.TimestampType())))
+
+
+def _long_form(text: Column) -> Column:
+    """A short ISO-8601 text with its separators, minutes and seconds."""
+    for short, long in ((r"^(\d{4})(\d{2})(\d{2})", "$1-$2-$3"), (r"[T ](\d{2})(?=$|[Z+-])", "T$1:00"),
+                        (r"[T ](\d{2})(\d{2})", "T$1:$2"), (r"(T\d{2}:\d{2})(\d{2})", "$1:$2"),
+                        (r"([T ]\d{2}:\d{2})(?=$|[Z+-])", "$1:00"), (",", "."),
+                        (r"(T.*[+-]\d{2})$", "$1:00")):
+        text = F.regexp_replace(text, short, long)
+    return text
 
 
 def _decimal_value(v: Column, field: str, dtype: T.DecimalType = T.DecimalType(38, 18)) -> Column:
@@ -90,8 +103,9 @@ def _failures(v: Column, rules) -> Column:
         present = _get(v, field, "variant").isNotNull()
         ok = F.coalesce(_kind_ok(v, field, kind), F.lit(False))
         if kind == "decimal":
-            too_large = ok & _decimal_value(v, field, PRICE).isNull()
-            checks.append(F.when(too_large, F.lit(f"{field} does not fit {PRICE.simpleString()}")))
+            stored = _decimal_value(v, field, PRICE)
+            changed = stored.isNull() | (stored != _decimal_value(v, field))  # too large, or rounded
+            checks.append(F.when(ok & F.coalesce(changed, F.lit(True)), F.lit(f"{field} does not fit {PRICE.simpleString()}")))
         if required:
             checks.append(F.when(~present, F.lit(f"{field} missing"))
                           .when(~ok, F.lit(f"{field} is not {kind}")))
@@ -104,7 +118,9 @@ def with_variant(raw: DataFrame) -> DataFrame:
     """Add the parsed body as ``_doc``: null unless it is one JSON value and nothing else.
 
     The parser stops after the first value, so the body is read as the only item of a list.
+    The session is set to accept objects that repeat a field; the last value counts.
     """
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
     alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
     return raw.withColumn("_doc", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
@@ -112,7 +128,7 @@ def with_variant(raw: DataFrame) -> DataFrame:
 
 def validation_columns(collection: Column, v: Column) -> tuple[Column, Column]:
     """``(valid, reason)`` for a parsed body ``v`` of ``collection``."""
-    reasons = F.when(v.isNull(), F.array(F.lit("body is not valid JSON or repeats a field")))
+    reasons = F.when(v.isNull(), F.array(F.lit("body is not valid JSON")))
     reasons = reasons.when(~F.schema_of_variant(v).startswith("OBJECT"),
                            F.array(F.lit("body is not a JSON object")))
     for name, rules in DOCUMENT_RULES.items():

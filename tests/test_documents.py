@@ -42,6 +42,8 @@ CASES = [
                                         "changed_at": DATE}), True),
     ("c2", "price_history", json.dumps({"product_id": 5, "price": 12.3, "changed_at": DATE}), False),
     ("c3", "price_history", json.dumps([1, 2]), False),
+    ("c5", "price_history", json.dumps({"product_id": 5, "price": {"$numberDecimal": "12.345"}, "changed_at": DATE}), False),
+    ("d1", "reviews", '{"customer_id": 7, "product_id": 2, "rating": 4, "tag": 1, "tag": [2]}', True),
     ("c4", "unknown", json.dumps({"a": 1}), False),
 ]
 
@@ -62,10 +64,10 @@ def test_validation(raw):
 def test_decoded_reviews_have_declared_types(raw):
     decoded = documents.valid_documents(raw, "reviews")
     rows = {r.customer_id: r for r in decoded.collect()}
-    assert decoded.count() == 3
+    assert decoded.count() == 4
     assert decoded.schema["reviewed_at"].dataType == SCHEMAS["reviews"]["reviewed_at"].dataType
     sources = sorted((r.source_app or "") for r in decoded.collect())
-    assert sources == ["", "", "kiosk"]
+    assert sources == ["", "", "", "kiosk"]
     assert rows[1].reviewed_at is not None or rows[1].verified_purchase is True
 
 
@@ -74,6 +76,19 @@ def test_decoded_prices(raw):
     assert str(row.price) == "12.30" and row.product_id == 5
 
 
+@pytest.mark.parametrize("text, instant", [
+    ("20260101T100000Z", "2026-01-01T10:00:00"), ("2026-01-01T10Z", "2026-01-01T10:00:00"),
+    ("20260101", "2026-01-01T00:00:00"), ("2026-01-01T10:20:30,5+02", "2026-01-01T08:20:30.500000"),
+    ("20260101T1020-0130", "2026-01-01T11:50:00"), ("2026-01-01", "2026-01-01T00:00:00"),
+    ("2026011", None), ("20261301T10Z", None), ("2026-01-01T25Z", None), ("10:20", None)])
+def test_forms_of_dates(spark, text, instant):
+    body = json.dumps({"customer_id": 1, "product_id": 2, "rating": 5, "date": {"$date": text}})
+    raw = spark.createDataFrame([("reviews", body)], "collection string, body string")
+    found = [r.reviewed_at.isoformat() for r in documents.valid_documents(raw, "reviews").select(
+        documents.F.col("reviewed_at").cast("timestamp_ntz")).collect()]
+    assert found == ([instant] if instant else [])
+
+
 def test_flatten(spark):
     df = spark.createDataFrame([(1, (2, (3,))), (4, None)], "a long, m struct<x: long, y: struct<z: long>>")
     flat = documents.flatten_documents(df)

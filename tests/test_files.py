@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.plans import jobs
 from shoplens.schemas import SCHEMAS
 from shoplens.sources import files
 
@@ -86,3 +87,20 @@ def test_in_parallel_keeps_order_and_raises(spark):
     broken = spark.range(3).select(F.raise_error(F.lit("boom")))
     with pytest.raises(Exception):
         in_parallel([lambda: spark.range(2).count(), lambda: broken.collect()])
+
+
+def test_lookups_by_either_column_skip_most_files(spark, tmp_path):
+    rows = spark.range(60_000).select(F.col("id").alias("a"), F.when(F.col("id") % 99 > 0, F.xxhash64("id") % 5000).alias("b"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        jobs.write_clustered(rows, str(tmp_path / "t"), by=["a", "b"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    assert stored.exceptAll(rows).isEmpty() and stored.count() == 60_000
+    ranges = stored.groupBy(F.input_file_name()).agg(*[f(c).alias(f"{n}_{c}") for c in "ab" for n, f in (("min", F.min), ("max", F.max))]).collect()
+    assert len(ranges) > 40
+    for column, value in (("a", 31_000), ("b", 1234)):
+        assert sum(r[f"min_{column}"] <= value <= r[f"max_{column}"] for r in ranges) <= len(ranges) / 4

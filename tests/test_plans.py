@@ -136,8 +136,7 @@ def test_bucketed_lines_aggregate_without_shuffle(spark, tmp_path):
     from shoplens.plans import jobs
     from shoplens.sources.shop import ShopTables
     lines = ShopTables(spark, folder("sf0.001")).order_lines
-    jobs.write_clustered(lines, str(tmp_path / "lines"), bucket_by=["order_id"], buckets=4,
-                         sort_by=["order_id", "product_id"], table="test_bucketed_lines")
+    jobs.write_bucketed(lines, str(tmp_path / "lines"), ["order_id"], "test_bucketed_lines", buckets=4)
     per_order = spark.table("test_bucketed_lines").groupBy("order_id").count()
     per_order.collect()
     plan = plan_of(per_order)
