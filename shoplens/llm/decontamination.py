@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.words import by_small_batches, letter_words, small_batches
+from shoplens.session import new_run_dir
 
 # A passage is two halves; each half also begins with its predecessor's second half.
 HALF = 20
@@ -34,8 +35,8 @@ COSINE = 0.5
 COPY, PARAPHRASE, ANSWER = 0.75, 0.6, 0.6
 # Anchors are found within a stretch of this many times the item's words.
 STRETCH = 1.5
-# Items are held by every task: about 50 MB at this number.
-MAX_ITEMS = 50_000
+# Items are held by every task, so a benchmark with more text than this is searched in parts.
+PART_BYTES = 8 << 20
 # Feature rows of a sketch that travel together, and partial sums added up first.
 ROWS, PARTIAL = 512, 64
 
@@ -72,13 +73,16 @@ class Space(NamedTuple):
     anchors: Anchors
 
 
-def _items(benchmark: DataFrame, id_col: str, text_col: str, answer_col: str | None) -> list[Item]:
-    """The items in the driver's memory; those without words are left out."""
+def _item_rows(benchmark: DataFrame, id_col: str, text_col: str, answer_col: str | None) -> DataFrame:
+    """``id``, ``text`` and ``answer`` of the items; without ``answer_col`` their last sentence is the answer."""
     answer = F.col(answer_col) if answer_col else F.element_at(F.split(F.rtrim(text_col), r"[.?!:\n]\s+"), -1)
     rows = benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), answer.alias("answer"))
-    table = rows.dropna(subset=["id", "text"]).distinct().limit(MAX_ITEMS + 1).toArrow()
-    if len(table) > MAX_ITEMS:
-        raise ValueError(f"more than {MAX_ITEMS} benchmark items: search them in several runs")
+    return rows.dropna(subset=["id", "text"]).distinct()
+
+
+def _items(rows: DataFrame) -> list[Item]:
+    """The items in the driver's memory; those without words are left out."""
+    table = rows.toArrow()
     texts, answers = (letter_words(table.column(c).combine_chunks()) for c in ("text", "answer"))
     hashes, answer_hashes = texts.hashes(), answers.hashes()
     out = []
@@ -319,17 +323,43 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     Each leak has the ``item_id``, ``common`` (the share of the item's words found in order)
     and the ``cosine``. Without ``answer_col``, an item's last sentence is its answer. Null
     and empty texts and items have no words and never match. All rows and columns stay, but
-    for a column named ``leaks``. The benchmark may have up to ``MAX_ITEMS`` items.
+    for a column named ``leaks``.
+
+    A large benchmark is dealt into parts of at most about ``PART_BYTES`` of text, which are
+    searched one after another. Their leaks are stored by text, and equal texts share them.
     """
-    items = _items(benchmark, item_col, item_text_col, answer_col)
-    kind = "array<struct<item_id:bigint,common:double,cosine:double>>"
+    rows = _item_rows(benchmark, item_col, item_text_col, answer_col)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = -(-size // PART_BYTES)
+    if parts < 2:
+        return _with_part_leaks(docs, _items(rows), text_col, cosine)
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "leaks")
+    texts = docs.select(F.col(text_col).alias("text"), F.sha2(text_col, 256).alias("_text_key")).filter("text is not null")
+    for part in range(parts):
+        items = _items(rows.filter(F.pmod(F.xxhash64("id"), F.lit(parts)) == part))
+        found = _with_part_leaks(texts, items, "text", cosine).filter(F.size("leaks") > 0)
+        found.select("_text_key", "leaks").write.parquet(f"{folder}/part={part}")
+    # Copies of a text have equal leaks: one of them tells for all.
+    by_text = spark.read.parquet(folder).groupBy("_text_key", "part").agg(F.first("leaks").alias("leaks"))
+    by_text = by_text.groupBy("_text_key").agg(F.array_sort(F.flatten(F.collect_list("leaks"))).alias("leaks"))
+    keyed = docs.drop("leaks") if text_col != "leaks" else docs
+    keyed = keyed.withColumn("_text_key", F.sha2(text_col, 256))
+    return keyed.join(by_text, "_text_key", "left").drop("_text_key").withColumn(
+        "leaks", F.coalesce("leaks", F.array().cast(LEAKS_COLUMN)))
+
+
+LEAKS_COLUMN = "array<struct<item_id:bigint,common:double,cosine:double>>"
+
+
+def _with_part_leaks(docs: DataFrame, items: list[Item], text_col: str, cosine: float) -> DataFrame:
+    """Add the ``leaks`` of items that fit in a task's memory."""
     if not items:
-        return docs.withColumn("leaks", F.array().cast(kind))
+        return docs.withColumn("leaks", F.array().cast(LEAKS_COLUMN))
     space = latent_space(docs.select(F.coalesce(text_col, F.lit("")).alias("text")), items)
 
     items = [i._replace(telling=frozenset(i.words[np.isin(i.words, space.words)].tolist())) for i in items]
 
-    @F.arrow_udf(kind)
+    @F.arrow_udf(LEAKS_COLUMN)
     def search(texts: pa.Array) -> pa.Array:
         return by_small_batches(texts, lambda part: _search(part, space, items, cosine))
 

@@ -120,15 +120,19 @@ def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id", range
     """Add ``next_<column>`` of the document that follows in descending order of id.
 
     After the last comes the first; a lone document follows itself. Rows are dealt into
-    equal ranges of ids, 16 times the session's shuffle partitions unless given, and each
-    range also gets the first row of the following one, so no task sorts all rows. Of rows
-    with the same id, any may come first; rows without an id follow one another.
+    ranges of ids with about equal numbers of rows, 16 times the session's shuffle partitions
+    unless given, and each range also gets the first row of the following one, so no task
+    sorts all rows. Of rows with the same id, any may come first; rows without an id follow
+    one another. Columns named ``next_<column>`` are replaced.
     """
     n = ranges or 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ends = docs.agg(F.min(id_col).cast("decimal(20,0)"), F.max(id_col).cast("decimal(20,0)")).first()
-    low, high = (int(x) if x is not None else 0 for x in ends)
-    width = (high - low) // n + 1
-    number = F.floor((F.col(id_col).cast("decimal(20,0)") - F.lit(low).cast("decimal(20,0)")) / width).cast("long")
+    shares = F.array(*[F.lit(k / n) for k in range(1, n)]) if n > 1 else F.array(F.lit(0.5))
+    ends = docs.agg(F.percentile_approx(id_col, shares, F.lit(20 * n))).first()[0] or []
+    bounds = F.lit(sorted(set(ends))) if ends else F.array().cast("array<bigint>")
+    # The number of bounds below an id, by halving steps.
+    steps = F.array(*[F.lit(1 << k) for k in range(len(ends).bit_length(), -1, -1)])
+    number = F.when(F.col(id_col).isNotNull(), F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(bounds, at + step - 1) < F.col(id_col), at + step).otherwise(at))).cast("long")
     # One row per range: its highest id goes to the range above, the last one's to the lowest.
     heads = docs.select(id_col, number.alias("_range")).filter("_range is not null").groupBy("_range").agg(F.max(id_col).alias("_head"))
     above = Window.partitionBy(F.lit(0)).orderBy("_range")

@@ -76,25 +76,36 @@ def _weight(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
 
-def _highest_entropy(run: Column, characters: str) -> Column:
-    """The highest Shannon entropy, in bits, of any window of the run."""
-    place = lambda at: F.instr(F.lit(characters), F.substring(run, at, 1)) - 1
-    letters = F.split(F.substring(run, F.lit(1), F.lit(WINDOW)), "")
-    counts = F.transform(F.array(*map(F.lit, characters)), lambda c: F.size(F.filter(letters, lambda x: x == c)))
-    total = F.aggregate(counts, F.lit(0.0), lambda s, c: s + _weight(c))
-    first = F.struct(counts.alias("counts"), total.alias("total"), total.alias("least"))
-
-    def slide(now: Column, at: Column) -> Column:
-        out, new = place(at), place(at + WINDOW)
-        c_out = F.get(now["counts"], out)
-        c_new = F.get(now["counts"], new)
-        total = F.when(out == new, now["total"]).otherwise(
-            now["total"] - _weight(c_out) + _weight(c_out - 1) - _weight(c_new) + _weight(c_new + 1))
-        counts = F.transform(now["counts"], lambda c, i: c + (i == new).cast("int") - (i == out).cast("int"))
-        return F.struct(counts.alias("counts"), total.alias("total"), F.least(now["least"], total).alias("least"))
-
-    moves = F.filter(F.sequence(F.lit(0), F.length(run) - WINDOW), lambda i: i > 0)
-    return F.aggregate(moves, first, slide, lambda x: F.lit(math.log2(WINDOW)) - x["least"] / WINDOW)
+def _is_random(run: Column, characters: str, bits: float) -> Column:
+    """Whether the Shannon entropy of any window of the run reaches ``bits``.
+
+    The run becomes an array of character numbers once, so each step of the window costs the
+    same wherever it is. Nothing is computed after the first window that reaches the threshold.
+    """
+    enough = lambda total: F.lit(math.log2(WINDOW)) - total / WINDOW >= bits
+
+    def slid(codes: Column) -> Column:
+        counts = F.transform(F.array(*map(F.lit, range(len(characters)))),
+                             lambda c: F.size(F.filter(F.slice(codes, 1, WINDOW), lambda x: x == c)))
+        total = F.aggregate(counts, F.lit(0.0), lambda s, c: s + _weight(c))
+        first = F.struct(counts.alias("counts"), total.alias("total"), F.lit(False).alias("random"))
+
+        def slide(now: Column, at: Column) -> Column:
+            out, new = F.get(codes, at - 1), F.get(codes, at - 1 + WINDOW)
+            c_out, c_new = F.get(now["counts"], out), F.get(now["counts"], new)
+            moved = now["total"] - _weight(c_out) + _weight(c_out - 1) - _weight(c_new) + _weight(c_new + 1)
+            counts = F.transform(now["counts"], lambda c, i: c + (i == new).cast("int") - (i == out).cast("int"))
+            known = now["random"] | enough(now["total"])
+            same = known | (out == new)
+            return F.struct(F.when(same, now["counts"]).otherwise(counts).alias("counts"),
+                            F.when(same, now["total"]).otherwise(moved).alias("total"), known.alias("random"))
+
+        moves = F.filter(F.sequence(F.lit(0), F.size(codes) - WINDOW), lambda i: i > 0)
+        return F.aggregate(moves, first, slide, lambda x: x["random"] | enough(x["total"]))
+
+    letters = F.split(run, "", F.length(run))
+    codes = F.transform(letters, lambda c: F.instr(F.lit(characters), c) - 1)
+    return F.element_at(F.transform(F.array(codes), slid), 1)
 
 
 def _random_runs(text: Column, known: Column, kind: CharacterClass, allowed: Sequence[str]) -> Column:
@@ -104,8 +115,7 @@ def _random_runs(text: Column, known: Column, kind: CharacterClass, allowed: Seq
         for pattern in allowed:
             fine = fine | run["match"].rlike(pattern)
         taken = F.exists(known, lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"]))
-        return F.when(fine | taken, False).otherwise(
-            _highest_entropy(run["match"], kind.characters) >= kind.bits)
+        return F.when(fine | taken, False).otherwise(_is_random(run["match"], kind.characters, kind.bits))
 
     return F.filter(_located(text, kind.pattern, "entropy"), is_secret)
 
@@ -146,14 +156,20 @@ def without_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secre
     Overlapping secrets are replaced by one mask. Null texts stay null.
     """
     found = find_secrets(docs, text_col, "_secrets")
-    text, start = F.col(text_col), F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-
-    def cut(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        more = F.when((s["start"] < done["at"]) & (done["at"] > 0), F.lit("")).otherwise(F.concat(gap, F.lit(mask)))
-        return F.struct(F.concat(done["text"], more).alias("text"), F.greatest(done["at"], s["end"]).alias("at"))
-
-    clean = F.aggregate("_secrets", start, cut,
-                        lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text))))
-    return (found.withColumn(text_col, F.when(F.size("_secrets") > 0, clean).otherwise(text))
-            .select(*docs.columns))
+    text = F.col(text_col)
+    none = F.array().cast("array<struct<start:int,end:int>>")
+
+    def joined(done: Column, s: Column) -> Column:
+        span = lambda start: F.array(F.struct(start.alias("start"), s["end"].alias("end")))
+        last = F.element_at(done, -1)
+        wider = F.array(F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end")))
+        return F.when(F.size(done) == 0, span(s["start"])).when(
+            s["start"] < last["end"], F.concat(F.slice(done, 1, F.size(done) - 1), wider)).otherwise(
+            F.concat(done, span(s["start"])))
+
+    masked = F.aggregate("_secrets", none, joined)
+    starts = F.concat(F.array(F.lit(0)), F.transform("_masked", lambda s: s["end"]))
+    ends = F.concat(F.transform("_masked", lambda s: s["start"]), F.array(F.length(text)))
+    kept = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+    clean = F.when(F.size("_masked") > 0, F.array_join(kept, mask)).otherwise(text)
+    return found.withColumn("_masked", masked).withColumn(text_col, clean).select(*docs.columns)

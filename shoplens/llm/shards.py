@@ -24,20 +24,26 @@ def slot_sizes(records: DataFrame, slots: int = SLOTS) -> DataFrame:
         F.sum("size").alias("bytes"), F.count("*").alias("records"))
 
 
-def balanced_map(sizes: DataFrame, shards: int, current: DataFrame | None = None) -> DataFrame:
-    """Each slot's shard, from 0 to ``shards`` - 1, so that shards hold about equal bytes.
+def balanced_map(sizes: DataFrame, shards: int, current: DataFrame | None = None,
+                 slots: int = SLOTS) -> DataFrame:
+    """Each of the ``slots`` slots' shard, from 0 to ``shards`` - 1, so that shards hold about equal bytes.
 
-    With a ``current`` map (``vslot``, ``shard``), slots stay where they are as long as their
+    Empty slots are dealt out too, so the map also places records that come later. With a ``current`` map (``vslot``, ``shard``), slots stay where they are as long as their
     shard does not exceed an equal share. All others go, largest first, to the shard with the
     fewest bytes. Returns ``vslot``, ``shard``, ``bytes`` and ``records``. The map has a row
     per slot at most, however many records there are.
     """
+    every = sizes.sparkSession.range(slots).select(F.col("id").cast("int").alias("vslot"))
+    sizes = every.join(sizes, "vslot", "left").select("vslot", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("bytes", "records")])
     share = F.sum("bytes").over(Window.partitionBy(F.lit(0))) / shards
     known = (sizes.join(current.select("vslot", "shard"), "vslot", "left") if current is not None
              else sizes.withColumn("shard", F.lit(None).cast("int")))
     filled = F.sum("bytes").over(Window.partitionBy("shard").orderBy(F.desc("bytes"), "vslot"))
-    placed = known.withColumn("share", share).withColumn("shard", F.when(
-        (F.col("shard") < shards) & (filled <= F.col("share")), F.col("shard")))
+    # Empty slots move only to shards that the current map does not know.
+    even, before = F.col("vslot") % shards, F.coalesce(F.max("shard").over(Window.partitionBy(F.lit(0))), F.lit(-1))
+    stays = (F.col("shard") < shards) & F.when(F.col("bytes") == 0, even <= before).otherwise(filled <= F.col("share"))
+    placed = known.withColumn("share", share).withColumn(
+        "shard", F.when(stays, F.col("shard")).when(F.col("bytes") == 0, even))
     slot = F.struct((-F.col("bytes")).alias("less"), "vslot", "bytes", "records", "shard")
     all_slots = placed.agg(F.array_sort(F.collect_list(slot)).alias("slots"))
     loads = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda k: F.aggregate(
@@ -70,9 +76,13 @@ def assign_shards(records: DataFrame, slot_map: DataFrame, slots: int = SLOTS) -
 
     Records are numbered within their slot, in order of ``key`` and ``size``, after those of
     the shard's earlier slots: no task holds more than a slot. Repeated rows each get a place;
-    records without a key share a slot. ``slot_map`` must cover the records as they are.
+    records without a key share a slot. The places follow from the records at hand, so a map
+    made for others will do. Columns named ``shard`` and ``place`` are replaced.
     """
+    records = records.drop("shard", "place")
+    counts = records.groupBy(slot_of(F.col("key"), slots).alias("vslot")).agg(F.count("*").alias("records"))
     before = F.sum("records").over(Window.partitionBy("shard").orderBy("vslot")) - F.col("records")
+    slot_map = slot_map.select("vslot", "shard").join(counts, "vslot")
     within = F.row_number().over(Window.partitionBy("vslot").orderBy("key", "size"))
     return (records.withColumn("vslot", slot_of(F.col("key"), slots)).withColumn("_within", within)
             .join(slot_map.select("vslot", "shard", before.alias("_before")), "vslot")

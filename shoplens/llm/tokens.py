@@ -40,13 +40,25 @@ def _byte_kinds() -> np.ndarray:
 KINDS = _byte_kinds()
 
 
+# Places where tokenizers differ: white space, case, accents, contractions, digits, punctuation.
+SAMPLE = "It's  ONE word-break,\n\tnot two: a1b2c3 \u00c9t\u00e9 e\u0301t\u00e9 (3.14) don't_stop 42nd\u4f60\u597d... <b>end</b> "
+
+
 class TextEncoder:
-    """Encodes batches of texts, remembering the ids of the units it has met."""
+    """Encodes batches of texts, remembering the ids of the units it has met.
+
+    A tokenizer whose ids of a text are not those of its units encodes whole texts instead,
+    which is slower. ``SAMPLE`` tells them apart.
+    """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
+        self.by_units = True
+        expected = self.tokenizer.encode(SAMPLE, add_special_tokens=False).ids
+        self.by_units = next(self.encode(pa.array([SAMPLE]))).tolist() == expected
+        self._forget()
 
     def _forget(self) -> None:
         self.hash = np.zeros(SLOTS, np.uint64)
@@ -57,6 +69,10 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in order (null: none)."""
+        if not self.by_units:
+            for found in self.tokenizer.encode_batch([x or "" for x in texts.to_pylist()], add_special_tokens=False):
+                yield np.array(found.ids, np.uint32)
+            return
         data, offsets = utf8(texts)
         start, end = self._units(data, offsets)
         first = np.searchsorted(start, offsets)

@@ -161,7 +161,8 @@ def fit_severity(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", tex
     """
     sample = (grades.select(F.col(id_col).alias("_id"), F.col("grade").cast("long").alias("grade")).dropna()
               .orderBy(F.xxhash64("_id"), "_id", "grade").limit(max_rows))
-    rows = docs.join(F.broadcast(sample), F.col(id_col) == F.col("_id")).select(F.coalesce(text_col, F.lit("")).alias("text"), "grade")
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = texts.join(F.broadcast(sample), "_id").select("text", "grade")
     sums = (rows.mapInArrow(_feature_sums, "feature long, texts double, toxic double, clean double")
             .groupBy("feature").agg(*[F.sum(c).alias(c) for c in ("texts", "toxic", "clean")])
             .filter(F.col("texts") >= LEAST_TEXTS))
