@@ -7,18 +7,25 @@ stages consult: ``labels`` and ``benchmark``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import decontamination, near_copies, packing, queries, secrets, toxicity
 from shoplens.session import new_run_dir
 
 
+def _own(docs: DataFrame, *added: str) -> tuple[DataFrame, list[Column]]:
+    """Documents whose columns make room for those that a stage adds, and how to name them back."""
+    aside = {name: f"_own_{name}" for name in added if name in docs.columns}
+    return docs.withColumnsRenamed(aside), [F.col(aside.get(c, c)).alias(c) for c in docs.columns]
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the severity model does not call toxic."""
     grades = queries.label_grades(spark.read.parquet(f"{folder}/labels.parquet"))
-    graded = toxicity.with_severity(docs, toxicity.fit_severity(docs, grades))
-    return graded.filter("not toxic").select(*docs.columns)
+    kept, columns = _own(docs, "severity", "toxic")
+    graded = toxicity.with_severity(kept, toxicity.fit_severity(docs, grades))
+    return graded.filter("not toxic").select(*columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,7 +37,8 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return decontamination.with_leaks(docs, benchmark).filter(F.size("leaks") == 0).select(*docs.columns)
+    kept, columns = _own(docs, "leaks")
+    return decontamination.with_leaks(kept, benchmark).filter(F.size("leaks") == 0).select(*columns)
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
