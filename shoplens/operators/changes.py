@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.money import line_amount
+from shoplens.functions.money import line_amount, utc_date
+from shoplens.operators.marts import order_balances
 from shoplens.operators.ranking import ranked
 from shoplens.operators.sales import order_totals
-from shoplens.schemas import AMOUNT
+from shoplens.schemas import AMOUNT, REVENUE
 
 
 def append_rows(df: DataFrame, new: DataFrame) -> DataFrame:
@@ -215,3 +216,57 @@ def apply_stock_sales(products: DataFrame, order_lines: DataFrame, orders: DataF
                               "product_id")
                  .select("line_id", "product_id", "accepted", "new_stock"))
     return {"decisions": decisions, "products": stock.select(*products.columns)}
+
+
+# --- customers, reviews and payments ----------------------------------------------------------
+
+def merged_ids(customers: DataFrame) -> DataFrame:
+    """``customer_id`` and ``kept_id`` of every customer: the lowest id with the same email.
+
+    Emails are the same apart from case and outer white space. One that is null or blank
+    matches no other.
+    """
+    email = F.lower(F.regexp_replace("email", r"(?U)^\s+|\s+$", ""))
+    known = customers.select("customer_id", F.when(email != "", email).alias("_email"))
+    kept = known.filter("_email is not null").groupBy("_email").agg(F.min("customer_id").alias("kept_id"))
+    return known.join(kept, "_email", "left").select("customer_id", F.coalesce("kept_id", "customer_id").alias("kept_id"))
+
+
+def with_kept_id(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """``df`` with merged customers' ids in ``column`` replaced; only these few ids are joined."""
+    changed = ids.filter("customer_id != kept_id").select(F.col("customer_id").alias("_old"), F.col("kept_id").alias("_kept"))
+    joined = df.join(changed, F.col(column) == F.col("_old"), "left")
+    return joined.withColumn(column, F.coalesce("_kept", column)).select(*df.columns)
+
+
+def verify_reviews(reviews: DataFrame, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Set ``verified_purchase``: whether the customer had ordered the product by the day of the review.
+
+    Cancelled orders don't count. A review without a time may follow from an order of any date.
+    """
+    bought = (order_lines.select("order_id", "product_id").join(orders.filter("status != 'cancelled'"), "order_id")
+              .groupBy("customer_id", "product_id").agg(F.min("order_date").alias("_first")))
+    by_then = F.col("reviewed_at").isNull() | (F.col("_first") <= utc_date(F.col("reviewed_at")))
+    verified = F.coalesce(F.col("_first").isNotNull() & by_then, F.lit(False))
+    return (reviews.join(bought, ["customer_id", "product_id"], "left").withColumn("verified_purchase", verified)
+            .select(*reviews.columns))
+
+
+def request_payments(orders: DataFrame, order_lines: DataFrame, payments: DataFrame, customers: DataFrame,
+                     paid_at: dt.datetime | None = None) -> DataFrame:
+    """A pending payment for each order that still owes money beyond its pending payments.
+
+    Cancelled and refunded orders and those of unknown customers owe nothing. Ids go on after
+    the highest one in order of ``order_id``. ``paid_at`` is a local time, by default now.
+    """
+    pending = payments.filter("status = 'pending' and amount > 0").groupBy("order_id").agg(F.sum("amount").alias("_pending"))
+    owed = (F.col("balance") - F.coalesce("_pending", F.lit(0))).cast(REVENUE)
+    due = (order_balances(orders, order_lines, payments).filter("refunded_amount = 0").join(pending, "order_id", "left")
+           .select("order_id", owed.alias("amount")).filter("amount > 0"))
+    buyers = orders.filter("status != 'cancelled'").select("order_id", "customer_id").join(
+        customers.select("customer_id", F.col("payment_preference").alias("method")), "customer_id")
+    numbered = ranked(due.join(buyers, "order_id"), [("order_id", True)], method="row_number", out="_place")
+    top = payments.agg(F.coalesce(F.max("payment_id"), F.lit(0))).scalar()
+    at = F.lit((paid_at or dt.datetime.now()).isoformat()).cast("timestamp_ntz")
+    return numbered.select((top + F.col("_place")).alias("payment_id"), "order_id", "method", "amount",
+                           F.lit("pending").alias("status"), at.alias("paid_at"))

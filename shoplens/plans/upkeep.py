@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.money import utc_date
 from shoplens.operators import changes
-from shoplens.session import new_run_dir
+from shoplens.session import in_parallel, new_run_dir
 from shoplens.sources import documents
 from shoplens.sources.daily import DAY, purge_before, read_days, replace_days
 from shoplens.sources.files import publish_version
@@ -234,3 +234,74 @@ SELECT o.order_id, coalesce((SELECT sum(l.quantity * l.unit_price) FROM order_li
                              WHERE l.order_id = o.order_id), 0)::DECIMAL(12,2) AS total
 FROM shop_orders o
 """
+
+
+def merge_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge customers with the same email; store them, the ids they had, and their orders,
+    reviews and logs with the kept ids. Returns each kept customer with what belongs to it."""
+    t = ShopTables(spark, folder)
+    root = new_run_dir(spark, "merge_customers")
+    ids = _written(changes.merged_ids(t.customers), f"{root}/customer_ids")
+    kept = t.customers.join(ids.filter("customer_id = kept_id").select("customer_id"), "customer_id", "left_semi")
+    tables = {"orders": (t.orders, "customer_id"), "reviews": (t.reviews, "customer_id"), "activity_logs": (t.activity_logs, "user_id")}
+    stored = in_parallel([lambda: _written(kept, f"{root}/customers"), *[
+        lambda name=name, df=df, column=column: _written(changes.with_kept_id(df, ids, column), f"{root}/{name}")
+        for name, (df, column) in tables.items()]])
+    out = stored[0]
+    counts = {"merged_count": ids.select(F.col("kept_id").alias("customer_id"))} | {
+        name: df.select(F.col(column).alias("customer_id")) for name, df, (_, column) in zip(
+            ("order_count", "review_count", "event_count"), stored[1:], tables.values(), strict=True)}
+    for name, rows in counts.items():
+        out = out.join(rows.groupBy("customer_id").agg(F.count("*").alias(name)), "customer_id", "left")
+    return out.fillna(0, subset=list(counts))
+
+
+MERGE_CUSTOMERS_SQL = """
+WITH k AS (SELECT *, coalesce(nullif(lower(trim(email, E' \\t\\n\\r')), ''), 'id ' || customer_id) AS same FROM customers),
+ids AS (SELECT customer_id, min(customer_id) OVER (PARTITION BY same) AS kept_id FROM k)
+SELECT c.*, (SELECT count(*) FROM ids WHERE kept_id = c.customer_id),
+       (SELECT count(*) FROM shop_orders o JOIN ids ON o.customer_id = ids.customer_id WHERE kept_id = c.customer_id),
+       (SELECT count(*) FROM reviews r JOIN ids ON r.customer_id = ids.customer_id WHERE kept_id = c.customer_id),
+       (SELECT count(*) FROM activity_logs a JOIN ids ON a.user_id = ids.customer_id WHERE kept_id = c.customer_id)
+FROM customers c JOIN ids i ON i.customer_id = c.customer_id AND kept_id = c.customer_id
+"""
+
+
+def verify_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews with their purchases checked against the orders, written as the next review table."""
+    t = ShopTables(spark, folder)
+    return _written(changes.verify_reviews(t.reviews, t.orders, t.order_lines), new_run_dir(spark, "verify_reviews") + "/reviews")
+
+
+VERIFY_REVIEWS_SQL = """
+SELECT * REPLACE (EXISTS (SELECT 1 FROM shop_orders o JOIN order_lines l USING (order_id)
+                          WHERE o.customer_id = r.customer_id AND l.product_id = r.product_id AND o.status != 'cancelled'
+                            AND (reviewed_at IS NULL OR order_date <= CAST(timezone('UTC', reviewed_at) AS DATE)))
+                  AS verified_purchase)
+FROM reviews r
+"""
+
+
+def request_payments(spark: SparkSession, folder: str, paid_at: dt.datetime | None = None) -> DataFrame:
+    """Pending payments for what orders still owe, also added to the next payment table."""
+    t = ShopTables(spark, folder)
+    root = new_run_dir(spark, "request_payments")
+    new = _written(changes.request_payments(t.orders, t.order_lines, t.payments, t.customers, paid_at), f"{root}/new_payments")
+    kinds = [F.col(f.name).cast(f.dataType) for f in t.payments.schema.fields]
+    publish_version(t.payments.unionByName(new.select(*kinds)), f"{root}/payments")
+    return new
+
+
+# All but the time of the payments, which is that of the run.
+REQUESTED_PAYMENTS_SQL = """
+WITH p AS (SELECT order_id, sum(amount) FILTER (status IN ('succeeded', 'pending')) AS paid,
+                  coalesce(sum(amount) FILTER (status = 'refunded'), 0) AS refunded
+           FROM payments WHERE amount > 0 GROUP BY order_id),
+due AS (SELECT o.order_id, payment_preference AS method, coalesce(paid, 0) AS paid, coalesce(refunded, 0) AS refunded,
+               (SELECT coalesce(sum(quantity * unit_price), 0) FROM order_lines l WHERE l.order_id = o.order_id) AS total
+        FROM shop_orders o JOIN customers USING (customer_id) LEFT JOIN p ON p.order_id = o.order_id
+        WHERE o.status != 'cancelled')
+SELECT (SELECT coalesce(max(payment_id), 0) FROM payments) + row_number() OVER (ORDER BY order_id) AS payment_id,
+       order_id, method, total - paid AS amount, 'pending' AS status
+FROM due WHERE total > paid AND refunded = 0
+"""

@@ -5,19 +5,24 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import analytics, jobs, marts, quality, reports, upkeep
+from shoplens.plans import analytics, jobs, journeys, marts, quality, reports, upkeep
 from support import assert_same_rows, duck, folder
 
 
+def requested_payments(spark, path):
+    return upkeep.request_payments(spark, path).drop("paid_at")
+
+
 def _pairs():
     pairs = []
-    for module in (analytics, marts, reports, quality, upkeep):
+    for module in (analytics, journeys, marts, reports, quality, upkeep):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith(("_", "MEAN_")):
                 function = getattr(module, name[:-4].lower(), None)
                 if function is not None:
                     pairs.append((function, getattr(module, name)))
     pairs += [
+        (requested_payments, upkeep.REQUESTED_PAYMENTS_SQL),
         (jobs.stage_reviews, jobs.STAGE_REVIEWS_SQL),
         (jobs.stage_activity, jobs.STAGED_ACTIVITY_SQL),
         (jobs.reload_staging_table, jobs.RELOADED_PRICE_HISTORY_SQL),

@@ -13,7 +13,7 @@ from shoplens.schemas import SCHEMAS
 from shoplens.sources.documents import flatten_documents
 from shoplens.sources.files import read_current
 from shoplens.sources.shop import ShopTables
-from shoplens.streaming import order_totals, stage_activity
+from shoplens.streaming import hourly_activity, order_totals, stage_activity
 from support import folder
 
 
@@ -83,3 +83,19 @@ def test_stage_activity_stream_with_late_arrivals(spark, tmp_path):
     stage_activity.run_stage_activity(spark, landing, target, checkpoint)
     stage_activity.run_stage_activity(spark, landing, target, checkpoint)
     assert same(stage_activity.staged(spark, target), flatten_documents(logs))
+
+
+def test_hourly_activity_with_late_and_repeated_arrivals(spark, tmp_path):
+    logs = ShopTables(spark, folder("sf0.001")).activity_logs.select("user_id", "action", "ts")
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "out")
+    parts = logs.randomSplit([1.0, 1.0, 0.2], seed=3)  # each part has events of all days
+    arrived = None
+    for number, part in enumerate(parts):
+        part.write.mode("append").parquet(landing)
+        hourly_activity.run_hourly_activity(spark, landing, root, logs.schema)
+        if number == 1:  # as if the run had failed after its last arrival and worked on it again
+            hourly_activity.add_arrival(part, number, root)
+        arrived = part if arrived is None else arrived.unionByName(part)
+        expected = arrived.groupBy(F.date_trunc("hour", "ts").alias("hour"), "action").agg(
+            F.count("*").alias("event_count"), F.count_distinct("user_id").alias("user_count"))
+        assert same(hourly_activity.hourly_activity(spark, root), expected)
