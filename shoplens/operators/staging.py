@@ -21,7 +21,8 @@ from shoplens.operators.reports import assemble_report, product_sales
 from shoplens.session import in_parallel
 from shoplens.sources.daily import DAY, read_days, replace_days
 from shoplens.sources.documents import flatten_documents
-from shoplens.sources.files import publish_version, register_partitioned, register_table, version_number
+from shoplens.sources.files import (current_version, publish_version, read_current, register_partitioned, register_table,
+                                    version_number)
 
 log = logging.getLogger(__name__)
 
@@ -107,10 +108,13 @@ def refresh_product_report(spark: SparkSession, order_lines: DataFrame, products
         return spark.read.schema(df.schema).parquet(publish_version(df, f"{root}/{name}"))
 
     def views() -> DataFrame:
-        counted = f"{root}/models/views_by_day"
-        replace_days(views_by_day(read_days(spark, f"{root}/stage_activity", days)), counted, days)
-        by_product = read_days(spark, counted).groupBy("product_id").agg(F.sum("view_count").alias("view_count"))
-        return stored(by_product, "models/views")
+        # At most a row for each product and day, so one plain table holds the counts.
+        counts, root_counts = views_by_day(read_days(spark, f"{root}/stage_activity", days)), f"{root}/models/views_by_day"
+        if days is not None and current_version(spark, root_counts):
+            other_days = ~F.coalesce(F.col(DAY).isin(list(days)), F.lit(False))
+            counts = read_current(spark, root_counts).filter(other_days).unionByName(counts)
+        by_day = stored(counts, "models/views_by_day")
+        return stored(by_day.groupBy("product_id").agg(F.sum("view_count").alias("view_count")), "models/views")
 
     sales, scores, views = in_parallel([
         lambda: stored(product_sales(order_lines, products, categories), "models/sales"),
