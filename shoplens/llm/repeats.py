@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.words import Words, small_batches, split_words, window_hashes
 
+# Text that a task holds at a time.
+BLOCK_BYTES = 32 << 20
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -124,6 +126,11 @@ def _remove(size: int, buckets: int):
     return remove
 
 
+def _blocks(texts: DataFrame) -> int:
+    total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BLOCK_BYTES))
+
+
 def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text",
                     blocks: int | None = None) -> DataFrame:
     """Remove each word that lies in a window of words found more than once.
@@ -136,11 +143,11 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
     Returns per document: ``id_col``, ``n_words``, ``spans`` (the removed intervals of words,
     as long as possible) and ``kept_text`` (the other words joined by one space). A null text
     has no words. Repeated rows repeat each other's windows; other columns are left out.
-    Documents are dealt into ``blocks`` by id, as many as the session's shuffle partitions
-    unless given; one block's texts must fit in a task's memory.
+    Documents are dealt into ``blocks`` by id: unless given, as many as keep a block near
+    ``BLOCK_BYTES`` of text, and at least one for each of the session's shuffle partitions.
     """
-    n = blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    n = blocks or _blocks(texts)
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id", F.substring("text", 1, 64)), F.lit(n)))
     kind = dict(texts.dtypes)["id"]
     answers = (texts.groupBy("block").applyInArrow(_ask(window, n), "bucket long, block long, hashes binary")
