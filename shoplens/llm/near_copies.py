@@ -6,8 +6,13 @@ bands; documents that share a band are candidates, tied to one another through t
 id of the band so that links stay as few as documents. Candidate groups are then compared
 on their full shingle sets.
 
-With 20 bands of 4 values, two sets with a similarity of 0.85 share no band with a
-probability of 4 in 10 million, and with less above.
+With 56 bands of 8 values, two sets with a similarity of 0.8 share no band with a
+probability of 3 in 100,000, and of 2 in 100 million at 0.85; two that are half alike share
+one in 20 of 100 cases.
+
+Chains of documents that only look alike, such as pages made from one template, can still tie
+many of them together. Large groups are therefore split by their members' rarest shingles:
+similar sets always share one of these, while what a template gives to all of them is common.
 """
 
 from __future__ import annotations
@@ -24,10 +29,13 @@ from shoplens.llm.components import components
 from shoplens.llm.words import mixed, small_batches, split_words, window_hashes
 from shoplens.session import new_run_dir
 
-FUNCTIONS = 40
-BAND_VALUES = 4
-# Members of a candidate group compared in one task at a time, twice this many at most.
+FUNCTIONS = 224
+BAND_VALUES = 8
+# Members of a candidate group, and their shingles, that form a block. A task compares two blocks.
 BLOCK = 2000
+BLOCK_SHINGLES = 1 << 20
+# Counters that tell common shingles from rare ones; shingles of one counter count together.
+COUNTERS = 1 << 16
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -53,8 +61,8 @@ def min_max_bands(shingles: np.ndarray) -> np.ndarray:
     salt, factor = random.integers(0, 2**64, (2, FUNCTIONS), dtype=np.uint64)
     low = np.full(FUNCTIONS, 2**64 - 1, np.uint64)
     high = np.zeros(FUNCTIONS, np.uint64)
-    for i in range(0, len(shingles), 4096):
-        values = (shingles[i:i + 4096] ^ salt[:, None]) * (factor | np.uint64(1))[:, None]
+    for i in range(0, len(shingles), 512):
+        values = (shingles[i:i + 512] ^ salt[:, None]) * (factor | np.uint64(1))[:, None]
         low = np.minimum(low, values.min(axis=1))
         high = np.maximum(high, values.max(axis=1))
     rows = np.concatenate([low, high]).reshape(-1, BAND_VALUES)
@@ -88,6 +96,43 @@ def _sets(words: int):
     return gather
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _counts(words: int):
+    """How many sets hold a shingle of each counter, for the rows of a task."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in small_batches(batches, "text"):
+            for shingles in shingle_sets(batch.column(1), words):
+                total += np.bincount(_counter(shingles), minlength=COUNTERS)
+        filled = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(total[filled])], names=["counter", "n"])
+    return count
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """So many of a set's rarest shingles that every similar set has one of them among its own.
+
+    A similar set lacks at most 100 - ``percent`` of 100 shingles, so one more than that is
+    enough, as long as all sets rank shingles alike.
+    """
+    order = np.lexsort((shingles, counts[_counter(shingles)]))
+    return shingles[order[:len(shingles) * (100 - percent) // 100 + 1]]
+
+
+def _rarest(words: int, counts: np.ndarray, percent: int):
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            chosen = [rarest(x, counts, percent).view(np.int64) for x in shingle_sets(batch.column(1), words)]
+            row = np.repeat(np.arange(len(chosen)), [len(x) for x in chosen])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), batch.column(2).take(pa.array(row)),
+                 pa.array(np.concatenate(chosen))], names=["id", "root", "shingle"])
+    return choose
+
+
 def linked_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join all sets which a chain of similar pairs joins.
 
@@ -133,6 +178,33 @@ def _compare(percent: int):
     return compare
 
 
+def _tied(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """``node`` and ``root`` of the ids that agree in ``keys``, directly or through others."""
+    lows = entries.groupBy(keys).agg(F.min("id").alias("low"), F.count("*").alias("n")).filter("n > 1")
+    return components(entries.join(lows, keys).select(F.col("id").alias("a"), F.col("low").alias("b")))
+
+
+def _with_blocks(groups: DataFrame, signatures: DataFrame) -> DataFrame:
+    """``groups`` with ``n``, the number of blocks that a group's members and shingles fill."""
+    load = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    members = groups.select(F.col("node").alias("id"), "root").hint("merge")
+    sizes = signatures.select("id", "n_shingles").join(members, "id").groupBy("root").agg(F.ceil(load).alias("n"))
+    return groups.join(sizes, "root")
+
+
+def _split(texts: DataFrame, groups: DataFrame, percent: int, words: int) -> DataFrame:
+    """Split groups where no similar pair is lost: members stay tied by their rarest shingles."""
+    spark = texts.sparkSession
+    members = texts.join(groups.select(F.col("node").alias("id"), "root").hint("merge"), "id").select("id", "text", "root")
+    found = (members.mapInArrow(_counts(words), "counter long, n long")
+             .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
+    path = new_run_dir(spark, "rarest_shingles")
+    members.mapInArrow(_rarest(words, counts, percent), "id long, root long, shingle long").write.parquet(path)
+    return _tied(spark.read.parquet(path), ["root", "shingle"])
+
+
 def near_copies(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets are similar, directly or through others.
@@ -156,17 +228,17 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str
     first = (signatures.filter("key is not null and id is not null")
              .groupBy("key").agg(F.min(F.struct("id", "bands")).alias("one")))
     entries = first.select(F.col("one.id").alias("id"), F.explode("one.bands").alias("band"))
-    bands = entries.groupBy("band").agg(F.min("id").alias("low"), F.count("*").alias("n")).filter("n > 1")
-    candidates = components(entries.join(bands, "band").select(F.col("id").alias("a"), F.col("low").alias("b")))
+    candidates = _with_blocks(_tied(entries, ["band"]), signatures)
+    large = candidates.filter("n > 1")
+    if not large.isEmpty():
+        split = _with_blocks(_split(texts, large, percent, words), signatures)
+        candidates = candidates.filter("n = 1").unionByName(split)
 
     # Groups beyond a block are compared block by block, each pair of blocks in a task.
-    n = F.ceil(F.col("members") / BLOCK)
     own = F.pmod(F.xxhash64("node"), F.col("n"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("n") - 1),
                         lambda k: F.struct(F.least(k, F.col("own")).alias("i"), F.greatest(k, F.col("own")).alias("j")))
-    sizes = candidates.groupBy("root").agg(F.count("*").alias("members"))
-    members = (candidates.join(sizes, "root").withColumn("n", n).withColumn("own", own)
-               .select(F.col("node").alias("id"), "root", pairs.alias("blocks")))
+    members = candidates.withColumn("own", own).select(F.col("node").alias("id"), "root", pairs.alias("blocks"))
     # A merge join at every size: the members are too many to send to each executor.
     sets = (texts.join(members.hint("merge"), "id").select("id", "text", "root", "blocks")
             .mapInArrow(_sets(words), "id long, root long, blocks array<struct<i:long,j:long>>, shingles binary"))
