@@ -16,6 +16,7 @@ import struct
 import uuid
 import zipfile
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -129,16 +130,12 @@ def _writer(folder: str, date: str, package_bytes: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in small_batches(batches, "payload") for row in batch.to_pylist())
         for row in rows:
-            path, n = write_package(_with_first(row, rows))
+            # Unlike a generator, a chain that is dropped at a full package leaves ``rows`` open.
+            path, n = write_package(chain([row], rows))
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [n]})
     return write
 
 
-def _with_first(first: dict, rest: Iterator[dict]) -> Iterator[dict]:
-    yield first
-    yield from rest
-
-
 def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
                    date: str = "1970-01-01T00:00:00Z", package_bytes: int = PACKAGE_BYTES) -> DataFrame:
     """Write each page as a WARC record into packages under the shared folder.
