@@ -1,59 +1,36 @@
 """Order totals kept current while order-line changes arrive as a stream.
 
-The stream starts with the stored lines and goes on with the change files. Spark keeps the
-last applied change of every line in keyed streaming state, so a late or repeated change,
-whose seq is not above it, does nothing. A change that applies takes the line's old values
-back and adds its new ones: two rows of the table ``moves``, with a ``sign`` of -1 and 1.
-Orders that a line leaves or joins are then right without being looked up, and a batch costs
-work in proportion to its changes.
-
-Sums over ``moves`` give each order's total and the lines as they are now. Its files and the
-state are committed together by the stream's checkpoint, so a stop and restart at any point
-neither loses a change nor applies one twice.
+Spark keeps the last applied change of every changed line in the state of a streaming
+aggregate, so a late or repeated change, whose seq is not above it, does nothing. Stored lines
+need no state. They and the lines that a batch touches go to the table ``versions``, so a batch
+costs work in proportion to its changes.
+
+The version with the highest seq is the line as it is now. A batch that is run again after a
+stop writes the same versions again, which changes nothing, and the stream's checkpoint sees
+to it that none is left out. Totals are sums over the lines as they are now, so an order that
+a line has left loses its amount.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from shoplens.functions.money import line_amount
 from shoplens.operators.changes import LINE_VALUES
 from shoplens.schemas import AMOUNT, SCHEMAS
-from shoplens.session import ship_by_value
 from shoplens.sources.files import publish_version
 from shoplens.sources.shop import table_path
 
-LINES_IN_STATE = 64  # lines with neighbouring ids share a state: a call costs more than a row
-VALUES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["order_lines"].fields if f.name in LINE_VALUES)
-
-ship_by_value(sys.modules[__name__])
-
 
-def _applied(_: tuple, changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply each line's latest change: take back the old values, add the new ones.
+def _newest(versions: DataFrame) -> DataFrame:
+    """The version of each line with the highest seq.
 
-    ``line_values`` is a line's content as text, or null for a deleted line.
+    A maximum for each column, rather than one of a struct, lets Spark aggregate by hash
+    without sorting. All columns come from the same row, as they compare the same seqs.
     """
-    known = dict(zip(state.get[0], zip(*state.get[1:], strict=True), strict=True)) if state.exists else {}
-    latest = dict(known)
-    for part in changes:
-        for line, seq, content in zip(part["line_id"].tolist(), part["seq"].tolist(), part["line_values"], strict=True):
-            if line not in latest or seq > latest[line][0]:
-                latest[line] = (seq, content)
-    state.update((list(latest), *map(list, zip(*latest.values(), strict=True))))
-    moved = []
-    for line, (_, after) in latest.items():
-        before = known.get(line, (None, None))[1]
-        if before != after:
-            moved += [(line, sign, content) for sign, content in ((-1, before), (1, after)) if content is not None]
-    if moved:
-        yield pd.DataFrame(moved, columns=["line_id", "sign", "line_values"])
+    values = [F.max_by(name, "seq").alias(name) for name in ("live", *LINE_VALUES)]
+    return versions.groupBy("line_id").agg(F.max("seq").alias("seq"), *values)
 
 
 def run_order_totals(spark: SparkSession, changes_folder: str, tables_folder: str, root: str,
@@ -69,36 +46,36 @@ def run_order_totals(spark: SparkSession, changes_folder: str, tables_folder: st
         reader = spark.readStream.schema(SCHEMAS[table])
         return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
-    content = F.to_json(F.struct(*LINE_VALUES))
+    def add_versions(batch: DataFrame, _: int) -> None:
+        batch.write.mode("append").parquet(f"{root}/versions")
+
     # As a pattern the path may name a file as well as a folder of files.
     stored = files("order_lines", table_path(tables_folder, "order_lines")[:-1] + "[t]").select(
-        "line_id", F.lit(-1).cast("long").alias("seq"), content.alias("line_values"))
+        "line_id", F.lit(-1).cast("long").alias("seq"), F.lit(True).alias("live"), *LINE_VALUES)
     changes = files("line_changes", changes_folder).select(
-        "line_id", "seq", F.when(F.col("op") != "delete", content).alias("line_values"))
-    near = F.floor(F.col("line_id") / LINES_IN_STATE)
-    moves = stored.unionByName(changes).withColumn("near", near).groupBy("near").applyInPandasWithState(
-        _applied, "line_id long, sign int, line_values string",
-        "line_ids array<long>, seqs array<long>, line_values array<string>", "append", "NoTimeout")
-    rows = moves.select("line_id", "sign", F.from_json("line_values", VALUES).alias("v")).select("line_id", "sign", "v.*")
-    writer = rows.writeStream.format("parquet").option("path", f"{root}/moves").option("checkpointLocation", f"{root}/_checkpoint")
+        "line_id", "seq", (F.col("op") != "delete").alias("live"), *LINE_VALUES)
+    writer = (stored.unionByName(_newest(changes)).writeStream.outputMode("update")
+              .option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(add_versions))
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
         orders = spark.read.schema(SCHEMAS["shop_orders"]).parquet(table_path(tables_folder, "shop_orders"))
-        publish_version(current_totals(spark, root, orders), f"{root}/order_totals")
-        publish_version(current_lines(spark, root), f"{root}/order_lines")
+        lines = spark.read.parquet(publish_version(current_lines(spark, root), f"{root}/order_lines"))
+        publish_version(_totals(orders, lines), f"{root}/order_totals")
     return query
 
 
-def current_totals(spark: SparkSession, root: str, orders: DataFrame) -> DataFrame:
-    """The total of each of ``orders``, 0 without lines, at any time while the stream runs."""
-    amount = F.col("sign") * F.coalesce(line_amount(), F.lit(0))
-    totals = spark.read.parquet(f"{root}/moves").groupBy("order_id").agg(F.sum(amount).alias("total"))
+def _totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    totals = lines.groupBy("order_id").agg(F.sum(line_amount()).alias("total"))
     return orders.select("order_id").join(totals, "order_id", "left").select(
         "order_id", F.coalesce("total", F.lit(0)).cast(AMOUNT).alias("total_amount"))
 
 
+def current_totals(spark: SparkSession, root: str, orders: DataFrame) -> DataFrame:
+    """The total of each of ``orders``, 0 without lines, at any time while the stream runs."""
+    return _totals(orders, current_lines(spark, root))
+
+
 def current_lines(spark: SparkSession, root: str) -> DataFrame:
     """The live order lines, at any time while the stream runs."""
-    moves = spark.read.parquet(f"{root}/moves").groupBy("line_id", *LINE_VALUES).agg(F.sum("sign").alias("times"))
-    return moves.filter("times > 0").drop("times")
+    return _newest(spark.read.parquet(f"{root}/versions")).filter("live").select("line_id", *LINE_VALUES)

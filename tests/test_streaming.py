@@ -59,6 +59,25 @@ def test_order_totals_of_moved_late_and_repeated_changes(spark, tmp_path):
     assert (2**60, 12, 2**60 + 1, 1, Decimal("0.01")) in {tuple(r) for r in order_totals.current_lines(spark, root).collect()}
 
 
+def test_order_totals_keep_state_of_changed_lines_only(spark, tmp_path):
+    tables, landing, root = str(tmp_path), str(tmp_path / "landing"), str(tmp_path / "state")
+    line = F.expr("id line_id"), F.expr("id % 50 order_id"), F.expr("1L product_id"), F.expr("2 quantity"), F.expr("1.50 unit_price")
+    typed = [F.col(f.name).cast(f.dataType) for f in SCHEMAS["order_lines"].fields]
+    spark.range(1000).select(*line).select(*typed).write.parquet(f"{tables}/order_lines.parquet")
+    orders = [(n, 1, dt.date(2026, 6, 1), "delivered", None) for n in range(50)]
+    spark.createDataFrame(orders, SCHEMAS["shop_orders"]).write.parquet(f"{tables}/shop_orders.parquet")
+    rows = [(1, 1, "delete", 7, None, None, None, None, dt.datetime(2026, 6, 2)),
+            (2, 1, "update", 8, 9, 1, 4, Decimal("1.00"), dt.datetime(2026, 6, 2))]
+    spark.createDataFrame(rows, SCHEMAS["line_changes"]).write.parquet(landing)
+    query = order_totals.run_order_totals(spark, landing, tables, root)
+    assert sum(o["numRowsTotal"] for o in query.lastProgress["stateOperators"]) == 2
+    expected = {n: Decimal(60) for n in range(50)} | {7: Decimal(57), 8: Decimal(57), 9: Decimal(64)}
+    assert {r.order_id: r.total_amount for r in read_current(spark, f"{root}/order_totals").collect()} == expected
+    before = sorted(order_totals.current_lines(spark, root).collect())
+    spark.read.parquet(f"{root}/versions").localCheckpoint().write.mode("append").parquet(f"{root}/versions")  # run again
+    assert sorted(order_totals.current_lines(spark, root).collect()) == before
+
+
 def test_stage_activity_stream_restart(spark, tmp_path):
     source = folder("sf0.001")
     target, checkpoint = str(tmp_path / "staged"), str(tmp_path / "checkpoint")
